@@ -9,9 +9,17 @@ actions themselves.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import diagnostics
+from starmart.operators import quality
+from starmart.plans import approximate, diagnostics, reports, warehouse
+from starmart.sources import files, jdbc, landing
+from starmart.sources.schemas import RAW_WEB_EVENTS
+from starmart.streaming import order_lines, web_events
+from starmart.streaming.common import checkpoint_root, run_to_end
 from starmart.plans.models import Models
 from starmart.plans.suite import (
     ALL_CHECKS,
@@ -230,3 +238,234 @@ def web_event_load_batches(spark: SparkSession, folder: str) -> DataFrame:
 def quarantined_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clickstream rows with an unreadable event time."""
     return diagnostics.quarantined_web_events(RawTables.from_parquet(spark, folder).web_events)
+
+
+# Reports ------------------------------------------------------------------------
+
+
+def channel_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spend, reach and cost per click per channel."""
+    m = _models(spark, folder)
+    return reports.channel_monthly_performance(m.fct_marketing_spend, m.dim_channels)
+
+
+def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Active days, spend, reach and cost per click per campaign."""
+    return reports.campaign_performance(_models(spark, folder).fct_marketing_spend)
+
+
+def daily_spend_vs_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend beside orders and revenue for every calendar day."""
+    m = _models(spark, folder)
+    return reports.daily_spend_vs_revenue(m.dim_dates, m.fct_marketing_spend, m.fct_orders)
+
+
+def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The day's orders, revenue, spend, traffic and sign-ups."""
+    m = _models(spark, folder)
+    return reports.daily_kpis(m.dim_dates, m.fct_orders, m.fct_marketing_spend, m.fct_web_events, m.dim_customers)
+
+
+def daily_revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per day and order currency."""
+    return reports.daily_revenue_by_currency(_models(spark, folder).fct_orders)
+
+
+def weekend_weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue on weekend days versus weekdays."""
+    m = _models(spark, folder)
+    return reports.weekend_weekday_revenue(m.fct_orders, m.dim_dates)
+
+
+def web_event_type_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, sessions and known visitors per day and event type."""
+    return reports.web_event_type_daily(_models(spark, folder).fct_web_events)
+
+
+def anonymous_traffic_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of anonymous clickstream traffic."""
+    return reports.anonymous_traffic_daily(_models(spark, folder).fct_web_events)
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitor, events, span and checkout per session."""
+    return reports.session_summary(_models(spark, folder).fct_web_events)
+
+
+def session_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sessions reaching product view, cart and checkout."""
+    return reports.session_funnel_daily(_models(spark, folder).fct_web_events)
+
+
+def customer_web_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Web activity per signed-in customer."""
+    return reports.customer_web_activity(_models(spark, folder).fct_web_events)
+
+
+def top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most requested pages."""
+    return reports.top_pages(_models(spark, folder).fct_web_events)
+
+
+def fx_monthly_average_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean, low and high daily rate per currency."""
+    return reports.fx_monthly_average_rates(_models(spark, folder).int_fx__daily_rates)
+
+
+def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly lines, units and revenue per product category."""
+    m = _models(spark, folder)
+    return reports.monthly_revenue_by_category(m.fct_order_items, m.dim_products)
+
+
+def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders, customers and revenue per customer country."""
+    m = _models(spark, folder)
+    return reports.revenue_by_country_month(m.fct_orders, m.dim_customers)
+
+
+def order_status_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders and revenue per order status."""
+    return reports.order_status_monthly(_models(spark, folder).fct_orders)
+
+
+def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest revenue."""
+    m = _models(spark, folder)
+    return reports.top_products_by_revenue(m.fct_order_items, m.dim_products)
+
+
+def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred customers with the highest revenue."""
+    m = _models(spark, folder)
+    return reports.top_customers_by_revenue(m.fct_orders, m.dim_customers)
+
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, order days, units and revenue per customer."""
+    return reports.customer_order_summary(_models(spark, folder).fct_orders)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers per first-order cohort and month since."""
+    return reports.customer_cohort_retention(_models(spark, folder).fct_orders)
+
+
+def new_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups per creation month and country."""
+    return reports.new_customers_by_month(_models(spark, folder).dim_customers)
+
+
+def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per number of lines."""
+    return reports.order_size_distribution(_models(spark, folder).fct_orders)
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile, order totals and web activity per customer."""
+    m = _models(spark, folder)
+    return reports.customer_360(m.dim_customers, m.fct_orders, m.fct_web_events)
+
+
+# Approximate reports --------------------------------------------------------------
+
+
+def approx_distinct_sessions_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sessions and visitors per day."""
+    return approximate.approx_distinct_sessions_daily(_models(spark, folder).fct_web_events)
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct ordering customers per month."""
+    return approximate.approx_distinct_customers_monthly(_models(spark, folder).fct_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate order-value quantiles per currency and overall."""
+    return approximate.approx_order_value_quantiles(_models(spark, folder).fct_orders)
+
+
+def approx_heavy_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed-in visitors producing at least 1% of all events."""
+    return approximate.approx_heavy_visitors(_models(spark, folder).fct_web_events)
+
+
+# Loads, exports, the warehouse build and freshness ------------------------------------
+
+
+def source_freshness(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    """Latest load time, age and status per raw table at ``now`` (default:
+    the current UTC time)."""
+    at = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return quality.source_freshness(RawTables.from_parquet(spark, folder).by_name(), at)
+
+
+def build_warehouse(spark: SparkSession, folder: str, gate: bool = False) -> DataFrame:
+    """Build and store the whole warehouse, run the checks, report per model."""
+    return warehouse.build_warehouse(spark, RawTables.from_parquet(spark, folder), gate=gate)
+
+
+def load_raw_sources(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Land the seven sources into the ``raw`` database; rows per table."""
+    return landing.load_raw_sources(spark, RawTables.from_parquet(spark, folder), loaded_at)
+
+
+def export_feeds_csv(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Write the clickstream and spend feeds as CSV folders; rows per feed.
+
+    By default the folders go under ``exports`` in the session warehouse.
+    """
+    raw = RawTables.from_parquet(spark, folder)
+    root = output_root or f"{landing.warehouse_root(spark)}/exports"
+    return files.export_feeds_csv(
+        spark, {"web_events": raw.web_events, "marketing_spend": raw.marketing_spend}, root
+    )
+
+
+def load_operational_db(spark: SparkSession, folder: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Truncate and reload the order database at ``url`` from the extracts."""
+    return jdbc.load_operational_db(spark, RawTables.from_parquet(spark, folder).by_name(), url, properties)
+
+
+# Streams ------------------------------------------------------------------------------
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a stream, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/starmart/{job}/{uuid.uuid4().hex}"
+
+
+def stream_land_web_events(spark: SparkSession, arriving: str, run_folder: str | None = None) -> DataFrame:
+    """Land clickstream files arriving in ``arriving`` into a raw table; the
+    table after the stream has caught up."""
+    root = run_folder or _run_folder(spark, "stream_land_web_events")
+    run_to_end(web_events.land_web_events(spark, arriving, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.schema(RAW_WEB_EVENTS).parquet(f"{root}/table")
+
+
+def stream_fct_web_events(spark: SparkSession, arriving: str, run_folder: str | None = None) -> DataFrame:
+    """Build the web-event fact from arriving clickstream files."""
+    root = run_folder or _run_folder(spark, "stream_fct_web_events")
+    run_to_end(web_events.build_fct_web_events(spark, arriving, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_hourly_event_counts(spark: SparkSession, arriving: str, run_folder: str | None = None) -> DataFrame:
+    """Hourly event counts per type over arriving clickstream files."""
+    root = run_folder or _run_folder(spark, "stream_hourly_event_counts")
+    run_to_end(web_events.count_events_hourly(spark, arriving, f"{root}/counts", f"{root}/checkpoint"))
+    return web_events.read_hourly_counts(spark, f"{root}/counts")
+
+
+def stream_enrich_order_lines(
+    spark: SparkSession, arriving: str, folder: str, run_folder: str | None = None
+) -> DataFrame:
+    """Enrich order-line files arriving in ``arriving`` with the headers and
+    rates of the raw tables in ``folder``."""
+    m = _models(spark, folder)
+    root = run_folder or _run_folder(spark, "stream_enrich_order_lines")
+    query = order_lines.enrich_order_lines(
+        spark, arriving, m.stg_postgres__orders, m.int_fx__daily_rates, f"{root}/table", f"{root}/checkpoint"
+    )
+    run_to_end(query)
+    return spark.read.parquet(f"{root}/table")

@@ -69,6 +69,10 @@ class Models:
         """Models over the raw tables stored as Parquet in ``folder``."""
         return cls(spark, RawTables.from_parquet(spark, folder), **kwargs)
 
+    def with_overrides(self, overrides: dict[str, DataFrame]) -> "Models":
+        """A copy in which the given models are replaced by the given frames."""
+        return Models(self.spark, self.raw, self.start, self.end, {**self._overrides, **overrides})
+
     def model(self, name: str) -> DataFrame:
         """The DataFrame of the model called ``name``."""
         if name not in LINEAGE:

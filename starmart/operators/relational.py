@@ -57,19 +57,22 @@ def densify(
 
 
 def forward_fill(
-    df: DataFrame, value: str, partition_by: Sequence[str], order_by: str, name: str | None = None
+    df: DataFrame,
+    value: str,
+    partition_by: Sequence[str],
+    order_by: Sequence[str | Column],
+    name: str | None = None,
 ) -> DataFrame:
     """Carry the last non-NULL ``value`` forward within each partition.
 
-    The frame is a RANGE frame up to the current ``order_by`` value, so rows
-    that share an ordering value (several quotes on one day) see the same
-    last known value.  Leading NULLs stay NULL.  Shuffles once on
-    ``partition_by``.
+    A row keeps its own value when it has one; otherwise it takes the last
+    non-NULL value of the rows before it in ``order_by``.  Leading NULLs
+    stay NULL.  Shuffles once on ``partition_by``.
     """
     w = (
         Window.partitionBy(*partition_by)
-        .orderBy(order_by)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy(*order_by)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return df.withColumn(name or value, F.last(value, ignorenulls=True).over(w))
 

@@ -22,7 +22,8 @@ def int_fx__daily_rates(
     ``fx`` is the staged quotes.  A day and currency with k quotes gives k
     rows (duplicates are not merged); quotes dated outside the calendar never
     seed the fill; days before a currency's first quote stay NULL; the base
-    currency is always 1.0.  The table is bounded by days x currencies, and
+    currency is always 1.0.  Each row of a day with several quotes shows its
+    own quote, and the days after carry the highest of them.  The table is bounded by days x currencies, and
     the forward fill is a window per currency over that one calendar.
     """
     currencies = (
@@ -36,7 +37,12 @@ def int_fx__daily_rates(
         F.col("rate_to_usd").alias("quoted_rate"),
     )
     dense = densify(quotes, currencies, "currency", "rate_date", start, end)
-    filled = forward_fill(dense, "quoted_rate", ["currency"], "rate_date", name="carried_rate")
+    # Within a day, quoted rows come before unquoted ones: each quoted row
+    # keeps its own quote and a NULL row on a quoted day takes that day's.
+    # Several quotes on one day are ordered by value, so the day after
+    # carries the highest one whatever the partitioning.
+    order = ["rate_date", F.col("quoted_rate").isNull(), "quoted_rate"]
+    filled = forward_fill(dense, "quoted_rate", ["currency"], order, name="carried_rate")
     return filled.select(
         "rate_date",
         "currency",

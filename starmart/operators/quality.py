@@ -1,16 +1,15 @@
 """Data-quality operators: checks that return violations or failure counts.
 
 A check is declared as data (:class:`Check`) and evaluated by
-:func:`run_checks`, which batches all checks of one model into two passes
-over it:
-
-* one global aggregate for the row-level checks (``not_null``,
-  ``expression``, ``accepted_values``), with partial aggregation per task;
-* one grouped count of (column, value) pairs shared by every ``unique``,
-  ``unique_rows``, ``primary_key`` and ``relationships`` check of the
-  model.  Counting values first means a hot value (one key holding a third
-  of the rows) is collapsed map-side before any shuffle, and the
-  relationship anti join only sees distinct values.
+:func:`run_checks`, which reads each model once for all of its checks:
+every checked column -- or a derived flag, for accepted values and
+expressions -- becomes a (key, value) pair per row, and the pairs are
+counted in one grouped aggregation.  Every failure count is read from those
+counts: NULL rows, shared values, rows holding shared values, values
+outside a list and, after an anti join with the parent's values, orphan
+rows.  Counting values first means a hot value (one key holding a third of
+the rows) is collapsed map-side before any shuffle, and the relationship
+anti join only sees distinct values.
 
 The result has one row per check: model, check_name, column_name,
 failures and status.
@@ -21,15 +20,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.config import FRESHNESS_ERROR_AFTER, FRESHNESS_WARN_AFTER
+from starmart.operators.relational import literal_rows
 
-ROW_KINDS = ("not_null", "expression", "accepted_values")
-VALUE_KINDS = ("unique", "unique_rows", "primary_key", "relationships")
 RESULT_COLUMNS = ("model", "check_name", "column_name", "failures", "status")
 
 
@@ -64,81 +61,54 @@ class Check:
         return self.name or self.kind
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union frames with the same columns, pairing them in a balanced tree.
+
+    Each union re-checks the plans beneath it, so pairing keeps building a
+    union of many small results close to linear in their number.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to union")
+    while len(frames) > 1:
+        paired = [a.unionByName(b) for a, b in zip(frames[::2], frames[1::2])]
+        frames = paired + ([frames[-1]] if len(frames) % 2 else [])
+    return frames[0]
+
+
 def _status(failures: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail"))
 
 
-def _long_rows(one_row: DataFrame, checks: Sequence[Check], prefix: str) -> DataFrame:
-    """Turn a one-row frame of counts ``{prefix}{i}`` into one row per check."""
-    entries = [
-        F.struct(
-            F.lit(c.model).alias("model"),
-            F.lit(c.check_name).alias("check_name"),
-            F.lit(c.column).alias("column_name"),
-            F.coalesce(F.col(f"{prefix}{i}").cast("bigint"), F.lit(0).cast("bigint")).alias("failures"),
-        )
-        for i, c in enumerate(checks)
-    ]
-    return one_row.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
-
-
-def _row_level(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(checks):
-        col = F.col(c.column)
-        if c.kind == "not_null":
-            agg = F.count_if(col.isNull())
-        elif c.kind == "expression":
-            agg = F.count_if(~F.coalesce(F.expr(c.predicate), F.lit(True)))
-        elif c.kind == "accepted_values":
-            agg = F.count_distinct(F.when(col.isNotNull() & ~col.isin(*c.values), col))
-        else:
-            raise ValueError(f"not a row-level check: {c.kind}")
-        aggs.append(agg.alias(f"r{i}"))
-    return _long_rows(df.agg(*aggs), checks, "r")
-
-
-def _value_level(df: DataFrame, checks: Sequence[Check], models: Mapping[str, DataFrame]) -> DataFrame:
-    columns = sorted({c.column for c in checks})
-    pairs = F.array(
-        *[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in columns]
-    )
-    counts = (
-        df.select(F.explode(pairs).alias("p"))
-        .groupBy("p.column_name", "p.value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    pieces = []
-    per_value = [c for c in checks if c.kind != "relationships"]
-    if per_value:
-        aggs = []
-        for i, c in enumerate(per_value):
-            here = F.col("column_name") == F.lit(c.column)
-            shared = here & F.col("value").isNotNull() & (F.col("n") > 1)
-            if c.kind == "unique":
-                agg = F.count_if(shared)
-            elif c.kind == "unique_rows":
-                agg = F.sum(F.when(shared, F.col("n")))
-            else:
-                agg = F.sum(F.when(shared | (here & F.col("value").isNull()), F.col("n")))
-            aggs.append(agg.alias(f"v{i}"))
-        pieces.append(_long_rows(counts.agg(*aggs), per_value, "v"))
-    related = [c for c in checks if c.kind == "relationships"]
-    if related:
-        parents = reduce(
-            DataFrame.unionByName,
-            [
-                models[c.parent].select(
-                    F.lit(c.column).alias("column_name"),
-                    F.col(c.parent_column).cast("string").alias("value"),
-                )
-                for c in related
-            ],
-        )
-        orphans = counts.where(F.col("value").isNotNull()).join(parents, ["column_name", "value"], "left_anti")
-        aggs = [F.sum(F.when(F.col("column_name") == F.lit(c.column), F.col("n"))).alias(f"o{i}") for i, c in enumerate(related)]
-        pieces.append(_long_rows(orphans.agg(*aggs), related, "o"))
-    return reduce(DataFrame.unionByName, pieces)
+# Check kind -> the statistics whose sum is its failure count.
+_FAILURES = {
+    "not_null": ("null_rows",),
+    "unique": ("dup_values",),
+    "unique_rows": ("dup_rows",),
+    "primary_key": ("dup_rows", "null_rows"),
+    "accepted_values": ("nonnull_values",),
+    "expression": ("nonnull_rows",),
+    "relationships": ("orphan_rows",),
+}
+
+
+def _key(check: Check, index: int) -> str:
+    """Name of the (key, value) pair a check reads: the column itself for
+    kinds that need its values, a derived flag for the others."""
+    if check.kind == "accepted_values":
+        return f"accepted#{index}"
+    if check.kind == "expression":
+        return f"expression#{index}"
+    return check.column
+
+
+def _pair_value(check: Check) -> Column:
+    col = F.col(check.column)
+    if check.kind == "accepted_values":
+        return F.when(col.isNotNull() & ~col.isin(*check.values), col.cast("string"))
+    if check.kind == "expression":
+        return F.when(~F.coalesce(F.expr(check.predicate), F.lit(True)), F.lit("1"))
+    return col.cast("string")
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -146,24 +116,67 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
     Returns one row per check -- ``model, check_name, column_name,
     failures, status`` -- with ``status`` 'pass' when failures is 0.
+
+    Each model is scanned once: its checked columns (and derived flags)
+    become (model, key, value) rows.  For a relationship the parent's key
+    values join the same rows, tagged as parent rows, so one grouped count
+    over all models yields every statistic: NULL rows, shared values, rows
+    holding shared values, values outside a list, and child values with no
+    parent row -- no anti join is needed.  Map-side partial aggregation
+    collapses repeated values, a hot key included, before the one shuffle.
     """
     if not checks:
         raise ValueError("no checks to run")
-    pieces = []
+    unknown = sorted({c.kind for c in checks} - set(_FAILURES))
+    if unknown:
+        raise ValueError(f"unknown check kinds: {unknown}")
+    rows, declared = [], []
     for model in dict.fromkeys(c.model for c in checks):
-        df = models[model]
-        own = [c for c in checks if c.model == model]
-        row = [c for c in own if c.kind in ROW_KINDS]
-        value = [c for c in own if c.kind in VALUE_KINDS]
-        unknown = [c.kind for c in own if c.kind not in ROW_KINDS + VALUE_KINDS]
-        if unknown:
-            raise ValueError(f"unknown check kinds: {unknown}")
-        if row:
-            pieces.append(_row_level(df, row))
-        if value:
-            pieces.append(_value_level(df, value, models))
-    result = reduce(DataFrame.unionByName, pieces)
-    return result.select("model", "check_name", "column_name", "failures", _status(F.col("failures")).alias("status"))
+        pairs: dict[str, Column] = {}
+        for i, c in enumerate(checks):
+            if c.model == model:
+                pairs.setdefault(_key(c, i), _pair_value(c))
+                declared.append((c.model, c.check_name, c.column, _key(c, i), c.kind))
+        entries = [
+            F.struct(F.lit(model).alias("model"), F.lit(k).alias("key"), v.alias("value"), F.lit(False).alias("parent"))
+            for k, v in pairs.items()
+        ]
+        rows.append(models[model].select(F.explode(F.array(*entries)).alias("p")).select("p.*"))
+    for c in checks:
+        if c.kind == "relationships":
+            value = F.col(c.parent_column).cast("string")
+            rows.append(
+                models[c.parent]
+                .where(value.isNotNull())
+                .select(F.lit(c.model).alias("model"), F.lit(c.column).alias("key"), value.alias("value"), F.lit(True).alias("parent"))
+            )
+    counts = (
+        union_all(rows)
+        .groupBy("model", "key", "value")
+        .agg(F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("has_parent"))
+    )
+    known = F.col("value").isNotNull() & (F.col("n") > 0)
+    shared = known & (F.col("n") > 1)
+    stats = counts.groupBy("model", "key").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
+        F.count_if(shared).alias("dup_values"),
+        F.sum(F.when(shared, F.col("n"))).alias("dup_rows"),
+        F.count_if(known).alias("nonnull_values"),
+        F.sum(F.when(known, F.col("n"))).alias("nonnull_rows"),
+        F.sum(F.when(known & ~F.col("has_parent"), F.col("n"))).alias("orphan_rows"),
+    )
+    definitions = literal_rows(rows[0].sparkSession, declared, ("model", "check_name", "column_name", "key", "kind"))
+    failures = F.lit(0).cast("bigint")
+    for kind, metrics in _FAILURES.items():
+        total = F.coalesce(F.col(metrics[0]), F.lit(0))
+        for extra in metrics[1:]:
+            total = total + F.coalesce(F.col(extra), F.lit(0))
+        failures = F.when(F.col("kind") == F.lit(kind), total.cast("bigint")).otherwise(failures)
+    return (
+        definitions.join(stats, ["model", "key"], "left")
+        .select("model", "check_name", "column_name", failures.alias("failures"))
+        .withColumn("status", _status(F.col("failures")))
+    )
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -241,7 +254,7 @@ def source_freshness(
         )
         for name, df in tables.items()
     ]
-    latest = reduce(DataFrame.unionByName, rows)
+    latest = union_all(rows)
     age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), now_col)
     return latest.select(
         "source_table",

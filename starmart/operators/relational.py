@@ -16,6 +16,22 @@ from pyspark.sql import functions as F
 from starmart.config import BROADCAST_ROW_LIMIT
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str], types: Sequence[str] | None = None) -> DataFrame:
+    """A small table of literal rows, built inside the JVM.
+
+    For metadata such as check definitions, report rows or a fixed rate
+    snapshot: the rows become one inline expression, so reading them needs
+    no Python worker.  ``types`` optionally casts each column.
+    """
+    if not rows:
+        raise ValueError("literal_rows needs at least one row")
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
+    table = spark.range(1).select(F.inline(F.array(*structs)))
+    if types:
+        table = table.select(*[F.col(n).cast(t).alias(n) for n, t in zip(names, types)])
+    return table
+
+
 def _check_bounds(start: dt.date, end: dt.date) -> None:
     if end < start:
         raise ValueError(f"calendar end {end} is before its start {start}")
@@ -77,6 +93,19 @@ def forward_fill(
     return df.withColumn(name or value, F.last(value, ignorenulls=True).over(w))
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize a small, reused lookup into the shared checkpoint folder.
+
+    Every later plan then scans the stored rows instead of repeating the
+    lookup's whole derivation, and the rows survive the loss of an
+    executor.  Without a checkpoint folder configured on the session the
+    frame is returned unchanged.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is at most ``max_rows``.
 

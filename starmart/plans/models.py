@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import CALENDAR_END, CALENDAR_START
+from starmart.operators.relational import cut_lineage
 from starmart.plans import intermediate, marts, staging
 from starmart.sources.rates import rate_quotes
 from starmart.sources.raw import RawTables
@@ -45,7 +46,9 @@ class Models:
 
     Each attribute is a DataFrame named after its model and built on first
     use from its upstream attributes, so a report that needs two marts
-    composes one plan from the raw scans.  ``overrides`` replaces any model
+    composes one plan from the raw scans.  The two rate tables are small
+    and feed many plans, so they are materialized once (see
+    :func:`~starmart.operators.relational.cut_lineage`).  ``overrides`` replaces any model
     by a given DataFrame (for example a stored table), and every downstream
     model then reads it instead.
     """
@@ -116,14 +119,14 @@ class Models:
     @cached_property
     def stg_api__fx_rates(self) -> DataFrame:
         return self._get(
-            "stg_api__fx_rates", lambda: staging.stg_api__fx_rates(rate_quotes(self.raw.fx_payloads))
+            "stg_api__fx_rates", lambda: cut_lineage(staging.stg_api__fx_rates(rate_quotes(self.raw.fx_payloads)))
         )
 
     @cached_property
     def int_fx__daily_rates(self) -> DataFrame:
         return self._get(
             "int_fx__daily_rates",
-            lambda: intermediate.int_fx__daily_rates(self.stg_api__fx_rates, self.start, self.end),
+            lambda: cut_lineage(intermediate.int_fx__daily_rates(self.stg_api__fx_rates, self.start, self.end)),
         )
 
     @cached_property

@@ -9,6 +9,11 @@ from pyspark.sql.types import StructType
 # RFC 4180 quoting: a quote inside a quoted field is doubled.
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
 
+# On reading, only an empty *unquoted* field is NULL; a quoted empty field
+# ("") is the empty string.  The parser marks unquoted empty fields with this
+# text, which therefore must not occur as a whole field value.
+READ_NULL_MARKER = "\u0000"
+
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as a CSV folder with a header, replacing earlier output.
@@ -19,18 +24,25 @@ def write_csv(df: DataFrame, path: str) -> int:
     """
     rows = Observation(f"csv_rows_{abs(hash(path))}")
     df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return int(rows.get["rows"])
+    written = int(rows.get["rows"])
+    if written == 0:
+        # An empty frame still produces a header-only file; replace it by a
+        # write without header, which leaves no data behind.
+        df.write.mode("overwrite").options(**{**CSV_OPTIONS, "header": "false"}).csv(path)
+    return written
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema.
 
-    Fails fast on a malformed line instead of silently nulling it, and reads
-    quoted fields that span lines.
+    Fails fast on a malformed line instead of silently nulling it, reads
+    quoted fields that span lines, and tells NULL (an empty field) from the
+    empty string (``""``).
     """
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_MARKER)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")

@@ -8,7 +8,7 @@ shuffles are the ones named in each docstring.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,21 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str
     return table
 
 
+def conform(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    """Project ``df`` to the named output columns, in order.
+
+    Each value is a Column or a SQL expression text; picking, renaming,
+    casting and deriving are all one ``select``, so nothing is scanned that
+    no output column uses.
+    """
+    return df.select(*[(F.expr(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
+
+
+def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of ``a`` or ``b`` once each, matched by column name (NULL equals NULL)."""
+    return a.unionByName(b).distinct()
+
+
 def _check_bounds(start: dt.date, end: dt.date) -> None:
     if end < start:
         raise ValueError(f"calendar end {end} is before its start {start}")

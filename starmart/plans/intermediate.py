@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.config import BASE_CURRENCY, BROADCAST_ROW_LIMIT, CALENDAR_END, CALENDAR_START, DEFAULT_FX_RATE
-from starmart.operators.relational import convert_currency, densify, forward_fill
+from starmart.operators.relational import convert_currency, densify, forward_fill, union_distinct
 
 
 def int_fx__daily_rates(
@@ -26,10 +26,9 @@ def int_fx__daily_rates(
     own quote, and the days after carry the highest of them.  The table is bounded by days x currencies, and
     the forward fill is a window per currency over that one calendar.
     """
-    currencies = (
-        fx.select(F.col("quote_currency").alias("currency"))
-        .unionByName(fx.sparkSession.range(1).select(F.lit(base).alias("currency")))
-        .distinct()
+    currencies = union_distinct(
+        fx.select(F.col("quote_currency").alias("currency")),
+        fx.sparkSession.range(1).select(F.lit(base).alias("currency")),
     )
     quotes = fx.select(
         "rate_date",

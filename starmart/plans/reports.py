@@ -3,8 +3,8 @@
 Every report aggregates a fact before it meets a dimension, so the large
 side is collapsed (with map-side partial aggregation, which also absorbs
 hot keys such as one customer holding a large share of orders or events)
-before any join shuffle.  Calendar-bounded lookups (dates) are broadcast
-after a size check.
+before any join shuffle.  The calendar, whose size is fixed by its span,
+is broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import date_key, month_key
-from starmart.operators.relational import broadcast_if_small
 
 
 def _n() -> Column:
@@ -54,7 +53,7 @@ def _ranked(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
 def channel_monthly_performance(fct_marketing_spend: DataFrame, dim_channels: DataFrame) -> DataFrame:
     """Per month and channel: spend, impressions, clicks, click-through rate
     and cost per click over the sums."""
-    channels = broadcast_if_small(dim_channels.select("channel_key", "channel_name"))
+    channels = dim_channels.select("channel_key", "channel_name")
     sums = (
         fct_marketing_spend.groupBy(_month_of_key("spend_date_key").alias("spend_month"), "channel_key")
         .agg(
@@ -179,8 +178,12 @@ def daily_revenue_by_currency(fct_orders: DataFrame) -> DataFrame:
 
 
 def weekend_weekday_revenue(fct_orders: DataFrame, dim_dates: DataFrame) -> DataFrame:
-    """Orders and revenue on weekend days versus weekdays of the calendar."""
-    dates = broadcast_if_small(dim_dates.select("date_key", "is_weekend"))
+    """Orders and revenue on weekend days versus weekdays of the calendar.
+
+    Orders are first counted per day; the calendar has one row per day of
+    its fixed span, so it is broadcast.
+    """
+    dates = F.broadcast(dim_dates.select("date_key", "is_weekend"))
     per_day = _orders_by_day(fct_orders).join(dates, "date_key", "inner")
     return per_day.groupBy("is_weekend").agg(
         _n().alias("days"),

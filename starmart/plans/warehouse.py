@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.config import CALENDAR_END, CALENDAR_START
+from starmart.operators.concurrent import run_all
+from starmart.operators.relational import literal_rows
 from starmart.plans.models import LINEAGE, Models
 from starmart.plans.suite import ALL_CHECKS, RECONCILE_MODEL, checks_for, run_suite
-from starmart.sources.landing import overwrite_table
+from starmart.sources.landing import layer_database, overwrite_table
 from starmart.sources.raw import RawTables
 
 REPORT_SCHEMA = (
@@ -52,6 +54,59 @@ def build_warehouse(
     is built and the whole suite runs once at the end.  A rerun replaces
     every stored table with the same rows.
     """
+    database = layer_database(marts_database, "marts")
+    if gate:
+        return _build_gated(spark, raw, start, end, database)
+    return _build_all(spark, raw, start, end, database)
+
+
+def _report(spark: SparkSession, report: dict[str, tuple], failed: dict[str, int]) -> DataFrame:
+    rows = [
+        entry if entry[3] == "skipped" else (*entry[:5], int(failed.get(entry[0], 0))) for entry in report.values()
+    ]
+    names = [f.split()[0] for f in REPORT_SCHEMA.split(", ")]
+    types = [f.split()[1] for f in REPORT_SCHEMA.split(", ")]
+    return literal_rows(spark, rows, names, types)
+
+
+def _build_all(
+    spark: SparkSession, raw: RawTables, start: dt.date, end: dt.date, marts_database: str
+) -> DataFrame:
+    """Every model built, independent writes and counts submitted together."""
+    models = Models(spark, raw, start, end)
+    views = [n for n, (layer, _) in LINEAGE.items() if layer != "marts"]
+    marts = [n for n, (layer, _) in LINEAGE.items() if layer == "marts"]
+    persisted: list[DataFrame] = []
+    try:
+        for name in views:
+            df = models.model(name)
+            if name in SHARED_MODELS:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                persisted.append(df)
+                models = models.with_overrides({name: df})
+            df.createOrReplaceTempView(name)
+        frames = {name: models.model(name) for name in views + marts}
+        counts = run_all({name: frames[name].count for name in views})
+        written = run_all(
+            {name: (lambda name=name: overwrite_table(frames[name], marts_database, name)) for name in marts}
+        )
+        models = models.with_overrides({name: spark.table(f"`{marts_database}`.`{name}`") for name in marts})
+        failed = _failed_by_model(run_suite(models, ALL_CHECKS, reconcile=True))
+        report = {
+            name: (name, layer, "table" if layer == "marts" else "view", "built", {**counts, **written}[name], 0)
+            for name, (layer, _) in LINEAGE.items()
+        }
+        return _report(spark, report, failed)
+    finally:
+        for df in persisted:
+            df.unpersist()
+
+
+def _build_gated(
+    spark: SparkSession, raw: RawTables, start: dt.date, end: dt.date, marts_database: str
+) -> DataFrame:
+    """Models built one by one in dependency order, each checked before its
+    dependants; a failed or skipped upstream model skips them."""
     models = Models(spark, raw, start, end)
     report: dict[str, tuple] = {}
     failed: dict[str, int] = {}
@@ -59,7 +114,7 @@ def build_warehouse(
     try:
         for name, (layer, upstream) in LINEAGE.items():
             materialized = "table" if layer == "marts" else "view"
-            if gate and any(report[u][3] == "skipped" or failed.get(u, 0) > 0 for u in upstream):
+            if any(report[u][3] == "skipped" or failed.get(u, 0) > 0 for u in upstream):
                 report[name] = (name, layer, materialized, "skipped", None, None)
                 continue
             df = models.model(name)
@@ -74,16 +129,9 @@ def build_warehouse(
                 df.createOrReplaceTempView(name)
                 rows = df.count()
             report[name] = (name, layer, materialized, "built", rows, 0)
-            if gate:
-                own = run_suite(models, checks_for([name]), reconcile=name == RECONCILE_MODEL)
-                failed.update(_failed_by_model(own))
-        if not gate:
-            failed = _failed_by_model(run_suite(models, ALL_CHECKS, reconcile=True))
-        rows = [
-            entry if entry[3] == "skipped" else (*entry[:5], int(failed.get(entry[0], 0)))
-            for entry in report.values()
-        ]
-        return spark.createDataFrame(rows, REPORT_SCHEMA)
+            own = run_suite(models, checks_for([name]), reconcile=name == RECONCILE_MODEL)
+            failed.update(_failed_by_model(own))
+        return _report(spark, report, failed)
     finally:
         for df in persisted:
             df.unpersist()

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.concurrent import run_all
+from starmart.operators.relational import literal_rows
+
 # RFC 4180 quoting: a quote inside a quoted field is doubled.
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
 
@@ -55,8 +58,11 @@ def export_feeds_csv(spark: SparkSession, feeds: dict[str, DataFrame], output_ro
 
     The ``_loaded_at`` stamp is not exported.  Returns ``feed, row_count``.
     """
-    report = []
-    for name, df in feeds.items():
+    def export(name: str) -> int:
+        df = feeds[name]
         columns = [c for c in df.columns if c != "_loaded_at"]
-        report.append((name, write_csv(df.select(*columns), f"{output_root.rstrip('/')}/{name}")))
-    return spark.createDataFrame(report, "feed string, row_count bigint")
+        return write_csv(df.select(*columns), f"{output_root.rstrip('/')}/{name}")
+
+    written = run_all({name: (lambda n=name: export(n)) for name in feeds})
+    report = [(name, written[name]) for name in feeds]
+    return literal_rows(spark, report, ("feed", "row_count"), ("string", "bigint"))

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.relational import literal_rows
+
 # Order-database tables in load order: parents before children.
 OPERATIONAL_TABLES = ("customers", "products", "orders", "order_items")
 
@@ -95,4 +97,4 @@ def load_operational_db(
     for table in OPERATIONAL_TABLES:
         write_jdbc(extracts[table], url, table, properties)
         report.append((table, read_jdbc(spark, url, table, properties).count()))
-    return spark.createDataFrame(report, "table_name string, row_count bigint")
+    return literal_rows(spark, report, ("table_name", "row_count"), ("string", "bigint"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from starmart.operators.concurrent import run_all
+from starmart.operators.relational import literal_rows
 from starmart.sources.rates import rate_quotes
 from starmart.sources.raw import RawTables
 
@@ -60,6 +62,13 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def layer_database(custom: str | None, default: str) -> str:
+    """The catalog database a layer's tables go to: a custom name, trimmed,
+    when one is given, else the default."""
+    name = (custom or "").strip()
+    return name or default
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create a catalog database (a layer such as ``raw`` or ``marts``)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -97,12 +106,15 @@ def load_raw_sources(
     The six extracts and feeds are copied in full (every row and copy kept);
     the rate documents are flattened, rejecting wrong shapes.  Each table is
     replaced in full, so a rerun after a stop leaves the same seven tables.
-    Returns ``table_name, status, row_count``.
+    The seven writes are submitted together.  Returns ``table_name,
+    status, row_count``.
     """
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     by_name = sources.by_name()
-    report = []
-    for table, source in RAW_LAYER_TABLES.items():
-        df = rate_quotes(by_name[source]) if table == "fx_rates" else by_name[source]
-        report.append((table, "ok", overwrite_table(land(df, stamp), database, table)))
-    return spark.createDataFrame(report, "table_name string, status string, row_count bigint")
+    landed = {
+        table: land(rate_quotes(by_name[source]) if table == "fx_rates" else by_name[source], stamp)
+        for table, source in RAW_LAYER_TABLES.items()
+    }
+    written = run_all({table: (lambda t=table: overwrite_table(landed[t], database, t)) for table in landed})
+    report = [(table, "ok", written[table]) for table in RAW_LAYER_TABLES]
+    return literal_rows(spark, report, ("table_name", "status", "row_count"), ("string", "string", "bigint"))

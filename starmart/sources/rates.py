@@ -22,12 +22,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.config import BASE_CURRENCY, FALLBACK_RATE_DATE, FALLBACK_RATES
+from starmart.operators.relational import literal_rows
 from starmart.sources.schemas import FX_RATES
 
 _OBJECT = "map<string,string>"
 _QUOTES = "map<string,double>"
 
 
+def read_rate_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Rate documents landed as JSON files under ``path``, one row per file.
+
+    Pretty-printed documents span lines, so each file is read whole; the
+    columns match the landed-document table (``payload_id`` is a hash of the
+    file's path, ``fetched_at`` its modification time) and feed
+    :func:`flatten_rate_payloads` unchanged.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("payload_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def _parsed(payloads: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed document parts and a validity flag to each payload."""
     doc = F.from_json(F.col(body), _OBJECT)
@@ -85,7 +103,7 @@ def rejected_rate_payloads(payloads: DataFrame, body: str = "body") -> DataFrame
 def fallback_rates(spark: SparkSession) -> DataFrame:
     """The static one-day snapshot, in the flattened quote layout."""
     rows = [(FALLBACK_RATE_DATE, BASE_CURRENCY, code, float(rate)) for code, rate in FALLBACK_RATES]
-    return spark.createDataFrame(rows, FX_RATES)
+    return literal_rows(spark, rows, FX_RATES.names, [f.dataType.simpleString() for f in FX_RATES.fields])
 
 
 def rates_or_fallback(rates: DataFrame, fallback: DataFrame) -> DataFrame:

@@ -97,3 +97,17 @@ def test_parse_event_time(spark):
     ]
     df = spark.createDataFrame([(a,) for a, _ in cases], "s string")
     assert [r[0] for r in df.select(parse_event_time("s")).collect()] == [b for _, b in cases]
+
+
+def test_conform_and_union_distinct(spark):
+    from starmart.operators.relational import conform, union_distinct
+    from starmart.sources.landing import layer_database
+
+    df = spark.createDataFrame([(1, " a "), (2, None)], "id long, s string")
+    out = conform(df, {"key": "id * 10", "text": F.upper("s")})
+    assert out.columns == ["key", "text"]
+    assert sorted(map(tuple, out.collect()), key=str) == [(10, " A "), (20, None)]
+    both = union_distinct(df.select("s"), df.select("s"))
+    assert sorted(r.s or "" for r in both.collect()) == ["", " a "]
+    assert layer_database("  marts ", "analytics") == "marts"
+    assert layer_database(None, "analytics") == "analytics"

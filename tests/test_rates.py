@@ -58,3 +58,19 @@ def test_fallback_only_when_nothing_is_quoted(spark):
     assert len(got) == 4 and ("2025-01-01", "USD", "JPY", 157.0) in got
     quoted = _payloads(spark, ['{"rates": {"2025-03-03": {"EUR": 0.91}}}'])
     assert [tuple(r) for r in rate_quotes(quoted).collect()] == [("2025-03-03", "USD", "EUR", 0.91)]
+
+
+def test_rate_documents_read_from_files(spark, scratch):
+    folder = scratch / "rate_files"
+    folder.mkdir()
+    (folder / "rates_2025-01.json").write_text(
+        '{\n  "base": "USD",\n  "rates": {\n    "2025-01-02": {\n      "EUR": 0.96\n    }\n  }\n}\n'
+    )
+    # A single-day snapshot, the wrong shape, made up for the test.
+    (folder / "rates_latest.json").write_text('{\n  "date": "2025-01-02",\n  "rates": {\n    "EUR": 0.97\n  }\n}\n')
+    from starmart.sources.rates import read_rate_documents
+
+    docs = read_rate_documents(spark, str(folder))
+    assert docs.count() == 2
+    assert [tuple(r) for r in flatten_rate_payloads(docs).collect()] == [("2025-01-02", "USD", "EUR", 0.96)]
+    assert [r.file_name for r in rejected_rate_payloads(docs).collect()] == ["rates_latest.json"]

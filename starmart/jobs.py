@@ -63,8 +63,11 @@ def stg_postgres__order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_s3__web_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed clickstream."""
-    return _models(spark, folder).stg_s3__web_events
+    """Typed clickstream; rows with an unreadable event time are counted as
+    the observed metric ``unreadable_event_times``."""
+    from starmart.plans.staging import stg_s3__web_events as stage
+
+    return stage(RawTables.from_parquet(spark, folder).web_events, unreadable="unreadable_event_times")
 
 
 def stg_s3__marketing_spend(spark: SparkSession, folder: str) -> DataFrame:

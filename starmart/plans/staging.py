@@ -65,14 +65,15 @@ def stg_postgres__order_items(raw: DataFrame) -> DataFrame:
     )
 
 
-def stg_s3__web_events(raw: DataFrame, unreadable: Observation | None = None) -> DataFrame:
+def stg_s3__web_events(raw: DataFrame, unreadable: Observation | str | None = None) -> DataFrame:
     """Clickstream with integer customer ids and strictly parsed event times.
 
     The float customer id is rounded to the nearest integer (``7.0`` gives
     7) so its hashed key matches the customer's.  Copies and repeated ids
-    stay.  When ``unreadable`` is given, it counts, as ``unreadable_event_times``,
-    the rows whose time text is present but does not parse; the rows
-    themselves are listed by the quarantine diagnostic.
+    stay.  When ``unreadable`` is given (an Observation, or a metric name
+    reported to the session's query listeners), the same pass counts, as
+    ``unreadable_event_times``, the rows whose time text is present but does
+    not parse; the rows themselves are listed by the quarantine diagnostic.
     """
     staged = raw.select(
         F.col("event_id").cast("bigint").alias("event_id"),

@@ -111,3 +111,20 @@ def test_conform_and_union_distinct(spark):
     assert sorted(r.s or "" for r in both.collect()) == ["", " a "]
     assert layer_database("  marts ", "analytics") == "marts"
     assert layer_database(None, "analytics") == "analytics"
+
+
+def test_staging_counts_unreadable_event_times(spark):
+    from pyspark.sql import Observation
+
+    from starmart.plans.staging import stg_s3__web_events
+    from starmart.sources.schemas import RAW_WEB_EVENTS
+
+    rows = [
+        (1, "s", 1.0, "page_view", "/p/1", "2025-02-30T01:00:00", "x"),
+        (2, "s", None, "page_view", "/p/1", None, "x"),
+        (3, "s", None, "page_view", "/p/1", "2025-01-01T01:00:00", "x"),
+    ]
+    seen = Observation("times")
+    staged = stg_s3__web_events(spark.createDataFrame(rows, RAW_WEB_EVENTS), unreadable=seen)
+    assert staged.count() == 3
+    assert seen.get["unreadable_event_times"] == 1

@@ -92,9 +92,14 @@ _FAILURES = {
 }
 
 
+# Kinds that need a column's actual values; a column checked only for NULLs
+# is counted as a NULL / not-NULL flag, so its rows collapse to two groups.
+_VALUE_KINDS = ("unique", "unique_rows", "primary_key", "relationships")
+
+
 def _key(check: Check, index: int) -> str:
     """Name of the (key, value) pair a check reads: the column itself for
-    kinds that need its values, a derived flag for the others."""
+    kinds that need its values or NULLs, a derived flag for the others."""
     if check.kind == "accepted_values":
         return f"accepted#{index}"
     if check.kind == "expression":
@@ -102,13 +107,15 @@ def _key(check: Check, index: int) -> str:
     return check.column
 
 
-def _pair_value(check: Check) -> Column:
+def _pair_value(check: Check, needs_values: bool) -> Column:
     col = F.col(check.column)
     if check.kind == "accepted_values":
         return F.when(col.isNotNull() & ~col.isin(*check.values), col.cast("string"))
     if check.kind == "expression":
         return F.when(~F.coalesce(F.expr(check.predicate), F.lit(True)), F.lit("1"))
-    return col.cast("string")
+    if needs_values:
+        return col.cast("string")
+    return F.when(col.isNotNull(), F.lit("1"))
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -132,11 +139,12 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         raise ValueError(f"unknown check kinds: {unknown}")
     rows, declared = [], []
     for model in dict.fromkeys(c.model for c in checks):
+        own = [(i, c) for i, c in enumerate(checks) if c.model == model]
+        valued = {c.column for _, c in own if c.kind in _VALUE_KINDS}
         pairs: dict[str, Column] = {}
-        for i, c in enumerate(checks):
-            if c.model == model:
-                pairs.setdefault(_key(c, i), _pair_value(c))
-                declared.append((c.model, c.check_name, c.column, _key(c, i), c.kind))
+        for i, c in own:
+            pairs.setdefault(_key(c, i), _pair_value(c, c.column in valued))
+            declared.append((c.model, c.check_name, c.column, _key(c, i), c.kind))
         entries = [
             F.struct(F.lit(model).alias("model"), F.lit(k).alias("key"), v.alias("value"), F.lit(False).alias("parent"))
             for k, v in pairs.items()

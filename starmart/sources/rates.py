@@ -109,13 +109,11 @@ def fallback_rates(spark: SparkSession) -> DataFrame:
 def rates_or_fallback(rates: DataFrame, fallback: DataFrame) -> DataFrame:
     """``rates`` when it has any row, otherwise ``fallback``.
 
-    Expressed lazily: the fallback rows survive an anti join against a
-    one-row probe of ``rates``, so no action runs while the plan is built.
+    Expressed lazily: the fallback rows are kept only where an uncorrelated
+    ``EXISTS`` over ``rates`` is false, which Spark evaluates once as a
+    subquery, so no action runs while the plan is built.
     """
-    marker = F.lit(1).alias("_any")
-    probe = rates.select(marker).limit(1)
-    unused_fallback = fallback.select("*", marker).join(probe, "_any", "left_anti").drop("_any")
-    return rates.unionByName(unused_fallback)
+    return rates.unionByName(fallback.where(~rates.exists()))
 
 
 def rate_quotes(payloads: DataFrame, body: str = "body") -> DataFrame:

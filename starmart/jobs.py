@@ -233,6 +233,12 @@ def fx_fill_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.fx_fill_gaps(m.int_fx__daily_rates, m.stg_api__fx_rates)
 
 
+def fx_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and amounts per currency, month and rate basis (quoted, carried, default)."""
+    m = _models(spark, folder)
+    return diagnostics.fx_conversion_audit(m.int_order_items__enriched, m.int_fx__daily_rates, m.stg_api__fx_rates)
+
+
 def web_event_load_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and event-time span per clickstream load."""
     return diagnostics.web_event_load_batches(RawTables.from_parquet(spark, folder).web_events)
@@ -344,6 +350,12 @@ def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers_by_revenue(m.fct_orders, m.dim_customers)
 
 
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned and cancelled shares of order lines per category and month."""
+    m = _models(spark, folder)
+    return reports.product_return_rates(m.fct_order_items, m.dim_products)
+
+
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, order days, units and revenue per customer."""
     return reports.customer_order_summary(_models(spark, folder).fct_orders)

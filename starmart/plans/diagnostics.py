@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.config import BASE_CURRENCY, ORDER_CURRENCIES, ORDER_STATUSES
-from starmart.functions import parse_event_time
+from starmart.functions import month_key, parse_event_time
 from starmart.operators.quality import Check, run_checks
 from starmart.operators.relational import broadcast_if_small
 
@@ -151,6 +151,45 @@ def missing_rate_conversions(enriched: DataFrame, daily_rates: DataFrame, base:
     )
 
 
+def fx_conversion_audit(
+    enriched: DataFrame, daily_rates: DataFrame, fx: DataFrame, base: str = BASE_CURRENCY
+) -> DataFrame:
+    """How each converted line got its rate, per currency and order month.
+
+    ``basis`` is 'base' for the base currency, 'quoted' when the order day has
+    a staged non-NULL quote for the currency, 'carried' when the daily table
+    carried an earlier quote to that day, and 'default' when no rate was
+    found and the default was used.  The day sets are bounded by calendar
+    days x currencies and are broadcast after a size check.
+    """
+    quoted = (
+        fx.where(F.col("rate_to_usd").isNotNull())
+        .select(F.col("rate_date").alias("order_date"), F.col("quote_currency").alias("currency_code"), F.lit(True).alias("quoted"))
+        .distinct()
+    )
+    rated = (
+        daily_rates.where(F.col("rate_to_usd").isNotNull())
+        .select(F.col("rate_date").alias("order_date"), F.col("currency").alias("currency_code"), F.lit(True).alias("rated"))
+        .distinct()
+    )
+    lines = enriched.join(broadcast_if_small(quoted), ["order_date", "currency_code"], "left").join(
+        broadcast_if_small(rated), ["order_date", "currency_code"], "left"
+    )
+    basis = (
+        F.when(F.col("currency_code") == F.lit(base), F.lit("base"))
+        .when(F.col("quoted"), F.lit("quoted"))
+        .when(F.col("rated"), F.lit("carried"))
+        .otherwise(F.lit("default"))
+    )
+    return lines.groupBy(
+        "currency_code", month_key("order_date").alias("order_month"), basis.alias("basis")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("gross_amount_usd").cast("decimal(28,2)").alias("gross_amount_usd"),
+        F.sum("gross_amount_local").cast("decimal(28,2)").alias("gross_amount_local"),
+    )
+
+
 def fx_fill_gaps(daily_rates: DataFrame, fx: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Per non-base currency: calendar days quoted, carried forward, or empty.
 

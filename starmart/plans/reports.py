@@ -453,3 +453,39 @@ def customer_360(dim_customers: DataFrame, fct_orders: DataFrame, fct_web_events
         _zero_if_null(F.col("sessions"), "bigint").alias("sessions"),
         "last_event_at",
     )
+
+
+def product_return_rates(fct_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Per month and staged category: lines, returned and cancelled lines,
+    their shares, and the US-dollar revenue of returned lines.
+
+    Lines are first counted per (month, product, status), which collapses the
+    fact before the product lookup.
+    """
+    status = F.col("order_status")
+    per_product = fct_order_items.groupBy(_month_of_key("order_date_key").alias("order_month"), "product_key").agg(
+        _n().alias("lines"),
+        F.count_if(status == F.lit("returned")).alias("returned_lines"),
+        F.count_if(status == F.lit("cancelled")).alias("cancelled_lines"),
+        F.sum(F.when(status == F.lit("returned"), F.col("gross_amount_usd"))).alias("returned_usd"),
+    )
+    per_category = (
+        per_product.join(dim_products.select("product_key", "category"), "product_key", "left")
+        .groupBy("order_month", "category")
+        .agg(
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("returned_lines").cast("bigint").alias("returned_lines"),
+            F.sum("cancelled_lines").cast("bigint").alias("cancelled_lines"),
+            _zero_if_null(F.sum("returned_usd"), "decimal(38,2)").alias("returned_usd"),
+        )
+    )
+    return per_category.select(
+        "order_month",
+        "category",
+        "lines",
+        "returned_lines",
+        "cancelled_lines",
+        (F.col("returned_lines") / F.col("lines")).cast("double").alias("return_rate"),
+        (F.col("cancelled_lines") / F.col("lines")).cast("double").alias("cancel_rate"),
+        "returned_usd",
+    )

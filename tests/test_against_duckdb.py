@@ -12,7 +12,9 @@ from tests.compare import diff_rows, duckdb_rows
 
 # Jobs whose amounts depend on which of two near-equal duplicate quotes is
 # carried: compared within 0.1% (and a cent).
-RATE_TOLERANT = {"int_fx__daily_rates", "int_order_items__enriched", "fct_order_items", "fct_orders"}
+RATE_TOLERANT = {
+    "int_fx__daily_rates", "int_order_items__enriched", "fct_order_items", "fct_orders", "fx_conversion_audit",
+}
 
 FRESHNESS_NOW = dt.datetime(2026, 1, 3, 12, 0, 0)
 

@@ -2,9 +2,10 @@
 
 ``folder`` holds the raw tables as Parquet files named after the tables
 (``raw_customers.parquet``, ..., ``fx_payloads.parquet``).  Every job
-builds its plan lazily from those scans and returns the result DataFrame;
-only jobs that write (loads, exports, the warehouse build, streams) run
-actions themselves.
+builds its plan from those scans and returns the result DataFrame.  Jobs
+that use exchange rates first materialize the two small rate tables and
+check their size; only jobs that write (loads, exports, the warehouse
+build, streams) run their main work themselves.
 """
 
 from __future__ import annotations
@@ -15,11 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import quality
-from starmart.plans import approximate, diagnostics, reports, warehouse
-from starmart.sources import files, jdbc, landing
-from starmart.sources.schemas import RAW_WEB_EVENTS
-from starmart.streaming import order_lines, web_events
-from starmart.streaming.common import checkpoint_root, run_to_end
+from starmart.plans import approximate, diagnostics, reports, staging, warehouse
 from starmart.plans.models import Models
 from starmart.plans.suite import (
     ALL_CHECKS,
@@ -30,9 +27,11 @@ from starmart.plans.suite import (
     reconcile_order_totals as _reconcile,
     run_suite,
 )
+from starmart.sources import files, jdbc, landing, rates
 from starmart.sources.raw import RawTables
-from starmart.sources.rates import flatten_rate_payloads as _flatten
-from starmart.sources.rates import rate_quotes
+from starmart.sources.schemas import RAW_WEB_EVENTS
+from starmart.streaming import order_lines, web_events
+from starmart.streaming.common import checkpoint_root, run_to_end
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -65,9 +64,8 @@ def stg_postgres__order_items(spark: SparkSession, folder: str) -> DataFrame:
 def stg_s3__web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Typed clickstream; rows with an unreadable event time are counted as
     the observed metric ``unreadable_event_times``."""
-    from starmart.plans.staging import stg_s3__web_events as stage
-
-    return stage(RawTables.from_parquet(spark, folder).web_events, unreadable="unreadable_event_times")
+    raw = RawTables.from_parquet(spark, folder).web_events
+    return staging.stg_s3__web_events(raw, unreadable="unreadable_event_times")
 
 
 def stg_s3__marketing_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,14 +130,12 @@ def fct_web_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_rate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Rate documents flattened to quotes, or the fallback snapshot."""
-    return rate_quotes(RawTables.from_parquet(spark, folder).fx_payloads)
+    return rates.rate_quotes(RawTables.from_parquet(spark, folder).fx_payloads)
 
 
 def rejected_rate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Rate documents rejected for their shape."""
-    from starmart.sources.rates import rejected_rate_payloads as rejected
-
-    return rejected(RawTables.from_parquet(spark, folder).fx_payloads)
+    return rates.rejected_rate_payloads(RawTables.from_parquet(spark, folder).fx_payloads)
 
 
 # Data checks -----------------------------------------------------------------

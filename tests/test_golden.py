@@ -65,3 +65,31 @@ def test_exactly_four_checks_fail(spark):
         ("stg_postgres__order_items", "relationships", "order_id", 1),
     ]
     assert reconcile_order_totals(m.fct_orders, m.fct_order_items).count() == 0
+
+
+def test_reversed_calendar_is_rejected(spark):
+    import datetime as dt
+
+    import pytest
+
+    from starmart.operators.relational import date_spine
+
+    with pytest.raises(ValueError):
+        date_spine(spark, dt.date(2025, 1, 2), dt.date(2025, 1, 1))
+    assert date_spine(spark, dt.date(2025, 1, 1), dt.date(2025, 1, 1)).count() == 1
+
+
+def test_null_ids_hash_in_order_facts_but_not_in_web_events(spark):
+    from starmart.plans.marts import fct_order_items, fct_web_events
+    from starmart.plans.staging import stg_s3__web_events
+    from starmart.sources.schemas import RAW_WEB_EVENTS
+
+    events = spark.createDataFrame(
+        [(1, "s", None, "page_view", "/p/1", "2025-01-01T00:00:00", "x"), (2, "s", 7.0, "Search", "/p/2", None, "x")],
+        RAW_WEB_EVENTS,
+    )
+    rows = {r.event_id: r for r in fct_web_events(stg_s3__web_events(events)).collect()}
+    assert rows[1].customer_key is None and rows[1].event_date_key == 20250101
+    assert rows[2].customer_key == "8f14e45fceea167a5a36dedd4bea2543" and rows[2].event_date_key is None
+    lines = Models(spark, golden_raw(spark)).int_order_items__enriched.withColumn("customer_id", F.lit(None).cast("bigint"))
+    assert {r.customer_key for r in fct_order_items(lines).collect()} == {"f14cc5cdce0420f4a5a6b6d9d7b85f39"}

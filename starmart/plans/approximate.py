@@ -1,12 +1,12 @@
 """Approximate reports: sketches where an exact answer needs a large shuffle.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-per-group state is a fixed-size register array, so a group's cost does not
-grow with its distinct values and partial aggregation merges sketches
-map-side.  Quantiles use Spark's mergeable percentile sketch.  Each
-estimate's configured accuracy is well inside the error the report
-promises (about 1% standard error against a 5% bound, 0.01% rank error
-against a 1% bound).
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), whose
+per-group state is bounded (at most 2^14 four-bit buckets), so a group's
+cost does not grow with its distinct values and partial aggregation merges
+sketches map-side.  Small groups stay in the sketch's exact list mode, so
+a day with a handful of sessions is counted exactly; beyond that the
+relative standard error is about 0.8%, far inside a 5% bound.  Quantiles
+use Spark's mergeable percentile sketch with 0.01% rank error.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Log2 of the HyperLogLog sketch's bucket count (2^14 buckets).
+DISTINCT_LG_BUCKETS = 14
 
 # Rank accuracy of the percentile sketch: rank error is at most 1/accuracy of rows.
 QUANTILE_ACCURACY = 10_000
@@ -31,19 +31,24 @@ def _n() -> Column:
     return F.count(F.lit(1))
 
 
-def approx_distinct_sessions_daily(fct_web_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_buckets: int = DISTINCT_LG_BUCKETS) -> Column:
+    """Estimated number of distinct non-NULL values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_buckets)).cast("bigint")
+
+
+def approx_distinct_sessions_daily(fct_web_events: DataFrame, lg_buckets: int = DISTINCT_LG_BUCKETS) -> DataFrame:
     """Per event day: events (exact), estimated distinct sessions and visitors."""
     return fct_web_events.groupBy("event_date_key").agg(
         _n().alias("events"),
-        F.approx_count_distinct("session_id", rsd).alias("approx_sessions"),
-        F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
+        approx_distinct("session_id", lg_buckets).alias("approx_sessions"),
+        approx_distinct("customer_key", lg_buckets).alias("approx_customers"),
     )
 
 
-def approx_distinct_customers_monthly(fct_orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_monthly(fct_orders: DataFrame, lg_buckets: int = DISTINCT_LG_BUCKETS) -> DataFrame:
     """Per order month: orders (exact) and estimated distinct customers."""
     return fct_orders.groupBy(F.floor(F.col("order_date_key") / 100).cast("int").alias("order_month")).agg(
-        _n().alias("orders"), F.approx_count_distinct("customer_key", rsd).alias("approx_customers")
+        _n().alias("orders"), approx_distinct("customer_key", lg_buckets).alias("approx_customers")
     )
 
 

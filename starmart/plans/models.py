@@ -118,9 +118,11 @@ class Models:
 
     @cached_property
     def stg_api__fx_rates(self) -> DataFrame:
-        return self._get(
-            "stg_api__fx_rates", lambda: cut_lineage(staging.stg_api__fx_rates(rate_quotes(self.raw.fx_payloads)))
-        )
+        def build() -> DataFrame:
+            quotes = self.raw.fx_quotes if self.raw.fx_quotes is not None else rate_quotes(self.raw.fx_payloads)
+            return cut_lineage(staging.stg_api__fx_rates(quotes))
+
+        return self._get("stg_api__fx_rates", build)
 
     @cached_property
     def int_fx__daily_rates(self) -> DataFrame:

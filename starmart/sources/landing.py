@@ -21,6 +21,10 @@ from starmart.sources.raw import RawTables
 
 LOADED_AT_COLUMN = "_LOADED_AT"
 
+# Raw-layer tables bucketed on the order id, so order lines meet their
+# headers without a shuffle when the warehouse is built from the raw layer.
+ORDER_BUCKETED = ("orders", "order_items")
+
 # Raw-layer table name -> source table it is a full copy of.
 RAW_LAYER_TABLES = {
     "customers": "raw_customers",
@@ -74,24 +78,31 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def overwrite_table(df: DataFrame, database: str, table: str, location: str | None = None) -> int:
+def overwrite_table(
+    df: DataFrame,
+    database: str,
+    table: str,
+    location: str | None = None,
+    bucket_by: tuple[str, int] | None = None,
+) -> int:
     """Create or fully replace ``database.table`` with ``df``; return its rows.
 
     The table is written as Parquet at an explicit location (by default the
     session warehouse's ``<database>.db/<table>``), so a rerun -- in this or
-    a new session -- replaces the same files and the same rows.
+    a new session -- replaces the same files and the same rows.  With
+    ``bucket_by=(column, buckets)`` the rows are hash-bucketed and sorted on
+    that column, so later joins and groupings on it between tables with the
+    same bucket count read co-located data without a shuffle.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     path = location or f"{warehouse_root(spark)}/{database}.db/{table}"
     rows = Observation(f"rows_{database}_{table}")
-    (
-        df.observe(rows, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .format("parquet")
-        .option("path", path)
-        .saveAsTable(f"`{database}`.`{table}`")
-    )
+    writer = df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
+    if bucket_by is not None:
+        column, buckets = bucket_by
+        writer = writer.bucketBy(buckets, column).sortBy(column)
+    writer.option("path", path).saveAsTable(f"`{database}`.`{table}`")
     return int(rows.get["rows"])
 
 
@@ -100,14 +111,17 @@ def load_raw_sources(
     sources: RawTables,
     loaded_at: dt.datetime | None = None,
     database: str = "raw",
+    order_buckets: int | None = None,
 ) -> DataFrame:
     """Land every source into the raw layer and report rows per raw table.
 
     The six extracts and feeds are copied in full (every row and copy kept);
     the rate documents are flattened, rejecting wrong shapes.  Each table is
     replaced in full, so a rerun after a stop leaves the same seven tables.
-    The seven writes are submitted together.  Returns ``table_name,
-    status, row_count``.
+    Order headers and lines are bucketed on the order id (``order_buckets``
+    buckets, by default the session's shuffle partition count), so a build
+    from this layer joins them without a shuffle.  The seven writes are
+    submitted together.  Returns ``table_name, status, row_count``.
     """
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     by_name = sources.by_name()
@@ -115,6 +129,12 @@ def load_raw_sources(
         table: land(rate_quotes(by_name[source]) if table == "fx_rates" else by_name[source], stamp)
         for table, source in RAW_LAYER_TABLES.items()
     }
-    written = run_all({table: (lambda t=table: overwrite_table(landed[t], database, t)) for table in landed})
+    buckets = order_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(table: str) -> int:
+        bucket_by = ("ORDER_ID", buckets) if table in ORDER_BUCKETED else None
+        return overwrite_table(landed[table], database, table, bucket_by=bucket_by)
+
+    written = run_all({table: (lambda t=table: write(t)) for table in landed})
     report = [(table, "ok", written[table]) for table in RAW_LAYER_TABLES]
     return literal_rows(spark, report, ("table_name", "status", "row_count"), ("string", "string", "bigint"))

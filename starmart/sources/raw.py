@@ -33,7 +33,11 @@ _FIELD = {
 
 @dataclass(frozen=True)
 class RawTables:
-    """The seven raw tables a warehouse build starts from."""
+    """The raw tables a warehouse build starts from.
+
+    Rates come either as landed documents (``fx_payloads``) or, from the
+    loader's raw layer, as already flattened quotes (``fx_quotes``).
+    """
 
     customers: DataFrame
     products: DataFrame
@@ -41,7 +45,8 @@ class RawTables:
     order_items: DataFrame
     web_events: DataFrame
     marketing_spend: DataFrame
-    fx_payloads: DataFrame
+    fx_payloads: DataFrame | None
+    fx_quotes: DataFrame | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "RawTables":
@@ -53,6 +58,22 @@ class RawTables:
         """Raw tables registered in a catalog database under their names."""
         return cls(**{_FIELD[name]: spark.table(f"{database}.{name}") for name in RAW_SCHEMAS})
 
+    @classmethod
+    def from_landed(cls, spark: SparkSession, database: str = "raw") -> "RawTables":
+        """The raw layer written by the loader: six full copies and the
+        flattened rate quotes (column names upper-cased, one load stamp)."""
+        read = spark.table
+        return cls(
+            customers=read(f"{database}.customers"),
+            products=read(f"{database}.products"),
+            orders=read(f"{database}.orders"),
+            order_items=read(f"{database}.order_items"),
+            web_events=read(f"{database}.web_events"),
+            marketing_spend=read(f"{database}.marketing_spend"),
+            fx_payloads=None,
+            fx_quotes=read(f"{database}.fx_rates"),
+        )
+
     def by_name(self) -> dict[str, DataFrame]:
         """Raw table name -> DataFrame, in load order."""
         return {name: getattr(self, field) for name, field in _FIELD.items()}

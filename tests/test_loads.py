@@ -73,3 +73,19 @@ def test_load_raw_sources_is_repeatable(spark):
     orders = spark.table("raw_test.orders")
     assert orders.columns == ["ORDER_ID", "CUSTOMER_ID", "ORDER_DATE", "STATUS", "CURRENCY", "_LOADED_AT"]
     assert {r._LOADED_AT for r in orders.collect()} == {"2026-01-02 00:00:00"}
+
+
+def test_build_from_the_bucketed_raw_layer_needs_no_order_shuffle(spark, data_root):
+    from starmart.plans.models import Models
+    from starmart.sources.raw import RawTables
+    from tests.test_plans import plan_text, settings
+
+    folder = str(data_root / "sf0.001")
+    load_raw_sources(spark, RawTables.from_parquet(spark, folder), dt.datetime(2026, 1, 2), database="raw_bucketed", order_buckets=4)
+    landed = Models(spark, RawTables.from_landed(spark, "raw_bucketed"))
+    direct = Models.from_parquet(spark, folder)
+    assert Counter(map(tuple, landed.fct_orders.collect())) == Counter(map(tuple, direct.fct_orders.collect()))
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        text = plan_text(Models(spark, RawTables.from_landed(spark, "raw_bucketed")).fct_orders)
+    assert "SortMergeJoin [order_id" in text
+    assert "Exchange hashpartitioning(order_id" not in text

@@ -118,11 +118,13 @@ def _pair_value(check: Check, needs_values: bool) -> Column:
     return F.when(col.isNotNull(), F.lit("1"))
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_rows: bool = False) -> DataFrame:
     """Evaluate ``checks`` over ``models`` (model name -> DataFrame).
 
     Returns one row per check -- ``model, check_name, column_name,
-    failures, status`` -- with ``status`` 'pass' when failures is 0.
+    failures, status`` -- with ``status`` 'pass' when failures is 0.  With
+    ``with_rows`` a ``model_rows`` column adds the checked model's row
+    count, read from the same pass.
 
     Each model is scanned once: its checked columns (and derived flags)
     become (model, key, value) rows.  For a relationship the parent's key
@@ -172,6 +174,7 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         F.count_if(known).alias("nonnull_values"),
         F.sum(F.when(known, F.col("n"))).alias("nonnull_rows"),
         F.sum(F.when(known & ~F.col("has_parent"), F.col("n"))).alias("orphan_rows"),
+        F.sum("n").alias("model_rows"),
     )
     definitions = literal_rows(rows[0].sparkSession, declared, ("model", "check_name", "column_name", "key", "kind"))
     failures = F.lit(0).cast("bigint")
@@ -180,9 +183,10 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         for extra in metrics[1:]:
             total = total + F.coalesce(F.col(extra), F.lit(0))
         failures = F.when(F.col("kind") == F.lit(kind), total.cast("bigint")).otherwise(failures)
+    extra = [F.coalesce(F.col("model_rows"), F.lit(0)).cast("bigint").alias("model_rows")] if with_rows else []
     return (
         definitions.join(stats, ["model", "key"], "left")
-        .select("model", "check_name", "column_name", failures.alias("failures"))
+        .select("model", "check_name", "column_name", failures.alias("failures"), *extra)
         .withColumn("status", _status(F.col("failures")))
     )
 

@@ -110,9 +110,21 @@ def reconciliation_result(fct_orders: DataFrame, fct_order_items: DataFrame) ->
     )
 
 
-def run_suite(models: Mapping[str, DataFrame], checks: Sequence[Check] = ALL_CHECKS, reconcile: bool = True) -> DataFrame:
-    """Run ``checks`` and, with ``reconcile``, the order-total reconciliation."""
-    result = run_checks(models, checks)
+def run_suite(
+    models: Mapping[str, DataFrame],
+    checks: Sequence[Check] = ALL_CHECKS,
+    reconcile: bool = True,
+    with_rows: bool = False,
+) -> DataFrame:
+    """Run ``checks`` and, with ``reconcile``, the order-total reconciliation.
+
+    ``with_rows`` adds each checked model's row count (``model_rows``; NULL
+    on the reconciliation row).
+    """
+    result = run_checks(models, checks, with_rows=with_rows)
     if reconcile:
-        result = result.unionByName(reconciliation_result(models["fct_orders"], models["fct_order_items"]))
+        extra = reconciliation_result(models["fct_orders"], models["fct_order_items"])
+        if with_rows:
+            extra = extra.withColumn("model_rows", F.lit(None).cast("bigint"))
+        result = result.unionByName(extra)
     return result

@@ -85,13 +85,20 @@ def _build_all(
                 persisted.append(df)
                 models = models.with_overrides({name: df})
             df.createOrReplaceTempView(name)
-        frames = {name: models.model(name) for name in views + marts}
-        counts = run_all({name: frames[name].count for name in views})
+        frames = {name: models.model(name) for name in marts}
         written = run_all(
             {name: (lambda name=name: overwrite_table(frames[name], marts_database, name)) for name in marts}
         )
         models = models.with_overrides({name: spark.table(f"`{marts_database}`.`{name}`") for name in marts})
-        failed = _failed_by_model(run_suite(models, ALL_CHECKS, reconcile=True))
+        # One pass over every model gives both the check results and the
+        # views' row counts (a few dozen rows, collected).
+        results = run_suite(models, ALL_CHECKS, reconcile=True, with_rows=True).collect()
+        failed: dict[str, int] = {}
+        counts: dict[str, int] = {}
+        for r in results:
+            failed[r.model] = failed.get(r.model, 0) + (1 if r.failures > 0 else 0)
+            if r.model_rows is not None:
+                counts[r.model] = max(counts.get(r.model, 0), r.model_rows)
         report = {
             name: (name, layer, "table" if layer == "marts" else "view", "built", {**counts, **written}[name], 0)
             for name, (layer, _) in LINEAGE.items()

@@ -2,14 +2,15 @@
 
 A check is declared as data (:class:`Check`) and evaluated by
 :func:`run_checks`, which reads each model once for all of its checks:
-every checked column -- or a derived flag, for accepted values and
-expressions -- becomes a (key, value) pair per row, and the pairs are
-counted in one grouped aggregation.  Every failure count is read from those
-counts: NULL rows, shared values, rows holding shared values, values
-outside a list and, after an anti join with the parent's values, orphan
-rows.  Counting values first means a hot value (one key holding a third of
-the rows) is collapsed map-side before any shuffle, and the relationship
-anti join only sees distinct values.
+every checked column -- or a derived flag, for not-null-only columns,
+accepted values and expressions -- becomes a (model, key, value) row, the
+parents of relationship checks add their key values as tagged rows, and
+all rows of all models are counted in one grouped aggregation.  Every
+failure count is read from those counts: NULL rows, shared values, rows
+holding shared values, values outside a list, and child values with no
+parent row.  Counting first means a hot value (one key holding a third of
+the rows) is collapsed map-side before the single shuffle, and no join of
+the large tables is needed.
 
 The result has one row per check: model, check_name, column_name,
 failures and status.

@@ -116,11 +116,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor.  Without a checkpoint folder configured on the session the
     frame is returned unchanged.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
+    if not checkpoint_dir(df.sparkSession):
         return df
     return df.checkpoint(eager=True)
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder ``DataFrame.checkpoint`` writes to in this session.
+
+    A classic session checkpoints into its context's folder (set from the
+    ``spark.checkpoint.dir`` setting at start-up); a session without a local
+    context (Spark Connect) uses the setting itself.
+    """
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return spark.conf.get("spark.checkpoint.dir", None)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is at most ``max_rows``.
 

@@ -372,6 +372,12 @@ def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_size_distribution(_models(spark, folder).fct_orders)
 
 
+def customer_first_touch(spark: SparkSession, folder: str) -> DataFrame:
+    """First visit, first order and the days between, per customer."""
+    m = _models(spark, folder)
+    return reports.customer_first_touch(m.dim_customers, m.fct_web_events, m.fct_orders)
+
+
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, order totals and web activity per customer."""
     m = _models(spark, folder)

@@ -489,3 +489,32 @@ def product_return_rates(fct_order_items: DataFrame, dim_products: DataFrame) ->
         (F.col("cancelled_lines") / F.col("lines")).cast("double").alias("cancel_rate"),
         "returned_usd",
     )
+
+
+def customer_first_touch(dim_customers: DataFrame, fct_web_events: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Per customer: first web activity, first order day, and the whole days
+    from the first visit to the first order (negative when the first order
+    came before any recorded visit; NULL when either is missing).
+
+    Both facts are reduced to one row per customer key before the joins.
+    """
+    visits = (
+        fct_web_events.where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key")
+        .agg(F.min("event_at").alias("first_event_at"))
+    )
+    orders = fct_orders.groupBy("customer_key").agg(F.min("order_date_key").alias("first_order_date_key"))
+    joined = (
+        dim_customers.select("customer_key", "customer_id", "created_at")
+        .join(visits, "customer_key", "left")
+        .join(orders, "customer_key", "left")
+    )
+    first_order_day = F.to_date(F.col("first_order_date_key").cast("string"), "yyyyMMdd")
+    return joined.select(
+        "customer_key",
+        "customer_id",
+        "created_at",
+        "first_event_at",
+        "first_order_date_key",
+        F.datediff(first_order_day, F.to_date("first_event_at")).cast("int").alias("days_to_first_order"),
+    )

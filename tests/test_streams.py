@@ -61,3 +61,19 @@ def test_hourly_counts_update_with_late_rows(spark, scratch):
     want = sorted(tuple(r) for r in batch.collect())
     assert got == want
     assert ("page_view", 3) in {(r[1], r[2]) for r in got}
+
+
+def test_watermark_bounds_state_and_ignores_very_late_rows(spark, scratch):
+    root = scratch / "stream_hourly_watermark"
+    arriving, counts, checkpoint = str(root / "in"), str(root / "counts"), str(root / "checkpoint")
+    # A row from a much later day, then a row for the first hour, both made up for the test.
+    future = [(9, "s-9", None, "search", "/p/9", "2025-03-10T00:00:00", "2026-01-04 00:00:00")]
+    _arrive(spark, arriving, ODD_EVENTS)
+    run_to_end(count_events_hourly(spark, arriving, counts, checkpoint, max_files_per_trigger=1, watermark="1 day"))
+    _arrive(spark, arriving, future)
+    run_to_end(count_events_hourly(spark, arriving, counts, checkpoint, max_files_per_trigger=1, watermark="1 day"))
+    _arrive(spark, arriving, LATE)
+    run_to_end(count_events_hourly(spark, arriving, counts, checkpoint, max_files_per_trigger=1, watermark="1 day"))
+    got = {(str(r[0]), r[1]): r[2] for r in read_hourly_counts(spark, counts).collect()}
+    assert got[("2025-01-01 00:00:00", "page_view")] == 2
+    assert got[("2025-03-10 00:00:00", "search")] == 1

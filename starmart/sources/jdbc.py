@@ -42,6 +42,38 @@ def read_jdbc(
     return spark.read.jdbc(url, table, properties=props)
 
 
+def read_jdbc_partitioned(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    num_partitions: int,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Full extract of ``table`` split into ``num_partitions`` range reads.
+
+    The bounds of the integer ``column`` are asked of the database first
+    (one tiny query returning its least and greatest value), so the range
+    reads cover the table whatever its id span; rows outside the bounds
+    still land in the first and last ranges.
+    """
+    bounds = read_jdbc(
+        spark, url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds", properties
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return read_jdbc(spark, url, table, properties)
+    return read_jdbc(
+        spark,
+        url,
+        table,
+        properties,
+        partition_column=column,
+        lower_bound=int(bounds["lo"]),
+        upper_bound=int(bounds["hi"]) + 1,
+        num_partitions=num_partitions,
+    )
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
     """Empty ``table`` and load every row of ``df`` into it.
 

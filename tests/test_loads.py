@@ -89,3 +89,15 @@ def test_build_from_the_bucketed_raw_layer_needs_no_order_shuffle(spark, data_ro
         text = plan_text(Models(spark, RawTables.from_landed(spark, "raw_bucketed")).fct_orders)
     assert "SortMergeJoin [order_id" in text
     assert "Exchange hashpartitioning(order_id" not in text
+
+
+def test_malformed_csv_fails_instead_of_nulling(spark, scratch):
+    import pytest
+
+    folder = scratch / "csv_bad"
+    folder.mkdir()
+    # A deliberately broken feed file, made up for the test: text in a numeric column.
+    (folder / "part-0.csv").write_text("event_id,session_id\n1,a\nnot-a-number,b\n")
+    schema = "event_id long, session_id string"
+    with pytest.raises(Exception):
+        read_csv(spark, str(folder), schema).collect()

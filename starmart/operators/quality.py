@@ -153,14 +153,20 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
             for k, v in pairs.items()
         ]
         rows.append(models[model].select(F.explode(F.array(*entries)).alias("p")).select("p.*"))
+    children: dict[tuple[str, str], list[Check]] = {}
     for c in checks:
         if c.kind == "relationships":
-            value = F.col(c.parent_column).cast("string")
-            rows.append(
-                models[c.parent]
-                .where(value.isNotNull())
-                .select(F.lit(c.model).alias("model"), F.lit(c.column).alias("key"), value.alias("value"), F.lit(True).alias("parent"))
-            )
+            children.setdefault((c.parent, c.parent_column), []).append(c)
+    for (parent, parent_column), related in children.items():
+        # One scan of each parent column serves every check that points at it.
+        tags = F.array(*[F.struct(F.lit(c.model).alias("model"), F.lit(c.column).alias("key")) for c in related])
+        value = F.col(parent_column).cast("string")
+        rows.append(
+            models[parent]
+            .where(value.isNotNull())
+            .select(F.explode(tags).alias("t"), value.alias("value"))
+            .select("t.model", "t.key", "value", F.lit(True).alias("parent"))
+        )
     counts = (
         union_all(rows)
         .groupBy("model", "key", "value")

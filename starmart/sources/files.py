@@ -9,8 +9,16 @@ from pyspark.sql.types import StructType
 from starmart.operators.concurrent import run_all
 from starmart.operators.relational import literal_rows
 
-# RFC 4180 quoting: a quote inside a quoted field is doubled.
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# RFC 4180 quoting: a quote inside a quoted field is doubled.  Leading and
+# trailing spaces are data (' email' is not 'email'), so they are kept both
+# ways; Spark's writer would trim them by default.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # On reading, only an empty *unquoted* field is NULL; a quoted empty field
 # ("") is the empty string.  The parser marks unquoted empty fields with this

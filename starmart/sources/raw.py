@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.sources.schemas import RAW_SCHEMAS
 
@@ -58,6 +59,40 @@ class RawTables:
         """Raw tables registered in a catalog database under their names."""
         return cls(**{_FIELD[name]: spark.table(f"{database}.{name}") for name in RAW_SCHEMAS})
 
+    @classmethod
+    def from_feeds(
+        cls,
+        spark: SparkSession,
+        extracts: dict[str, DataFrame],
+        clickstream_csv: str,
+        spend_csv: str,
+        rate_documents: str,
+    ) -> "RawTables":
+        """Raw tables from their delivery formats.
+
+        ``extracts`` holds the four order-database tables (for example from
+        :func:`starmart.sources.jdbc.read_jdbc`) under ``customers``,
+        ``products``, ``orders`` and ``order_items``; the clickstream and
+        spend feeds are CSV folders read with their declared schemas; the
+        rate documents are JSON files, one document each.
+        """
+        from starmart.sources.files import read_csv
+        from starmart.sources.rates import read_rate_documents
+
+        def feed(path: str, name: str) -> DataFrame:
+            schema = StructType([f for f in RAW_SCHEMAS[name].fields if f.name != "_loaded_at"])
+            return read_csv(spark, path, schema)
+
+        return cls(
+            customers=extracts["customers"],
+            products=extracts["products"],
+            orders=extracts["orders"],
+            order_items=extracts["order_items"],
+            web_events=feed(clickstream_csv, "raw_web_events"),
+            marketing_spend=feed(spend_csv, "raw_marketing_spend"),
+            fx_payloads=read_rate_documents(spark, rate_documents),
+        )
+
     @classmethod
     def from_landed(cls, spark: SparkSession, database: str = "raw") -> "RawTables":
         """The raw layer written by the loader: six full copies and the

@@ -20,6 +20,7 @@ ODD_EVENTS = [
     (2, "s,2", None, None, '/search?q="lamp", big', None, "2026-01-02 01:16:42"),
     (3, "s\n3", 3.5, "", "", "2025-02-30T01:00:00", "2026-01-03 02:05:19"),
     (4, None, -1.0, "Checkout", "/p/2?x=1\r\ny=2", "2025-03-01 10:00:00.123456", "2026-01-03 02:05:19"),
+    (5, "  padded ", 2.0, " page_view", "/p/3 ", "2025-03-01T11:00:00", "2026-01-03 02:05:19"),
 ]
 
 
@@ -101,3 +102,25 @@ def test_malformed_csv_fails_instead_of_nulling(spark, scratch):
     schema = "event_id long, session_id string"
     with pytest.raises(Exception):
         read_csv(spark, str(folder), schema).collect()
+
+
+def test_raw_tables_from_delivery_formats(spark, data_root, scratch):
+    from starmart.plans.models import Models
+    from starmart.sources.files import export_feeds_csv
+    from starmart.sources.raw import RawTables
+
+    folder = str(data_root / "sf0.001")
+    source = RawTables.from_parquet(spark, folder)
+    feeds = scratch / "delivered"
+    export_feeds_csv(spark, {"web_events": source.web_events, "marketing_spend": source.marketing_spend}, str(feeds))
+    documents = feeds / "rates"
+    documents.mkdir()
+    for r in source.fx_payloads.select("file_name", "body").collect():
+        (documents / r.file_name).write_text(r.body)
+    extracts = {"customers": source.customers, "products": source.products, "orders": source.orders, "order_items": source.order_items}
+    delivered = RawTables.from_feeds(
+        spark, extracts, str(feeds / "web_events"), str(feeds / "marketing_spend"), str(documents)
+    )
+    direct, rebuilt = Models(spark, source), Models(spark, delivered)
+    for name in ("fct_web_events", "fct_marketing_spend", "int_fx__daily_rates", "fct_orders"):
+        assert Counter(map(tuple, rebuilt.model(name).collect())) == Counter(map(tuple, direct.model(name).collect())), name

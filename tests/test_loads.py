@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.sources.files import read_csv, write_csv
@@ -124,3 +125,20 @@ def test_raw_tables_from_delivery_formats(spark, data_root, scratch):
     direct, rebuilt = Models(spark, source), Models(spark, delivered)
     for name in ("fct_web_events", "fct_marketing_spend", "int_fx__daily_rates", "fct_orders"):
         assert Counter(map(tuple, rebuilt.model(name).collect())) == Counter(map(tuple, direct.model(name).collect())), name
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_feed_export_round_trips_the_real_feeds(spark, data_root, scratch, sample):
+    from pyspark.sql.types import StructType
+
+    from starmart import jobs
+    from starmart.sources.schemas import RAW_SCHEMAS
+
+    folder, out = str(data_root / sample), str(scratch / f"export_{sample}")
+    report = {r.feed: r.row_count for r in jobs.export_feeds_csv(spark, folder, out).collect()}
+    for feed, table in (("web_events", "raw_web_events"), ("marketing_spend", "raw_marketing_spend")):
+        schema = StructType([f for f in RAW_SCHEMAS[table].fields if f.name != "_loaded_at"])
+        back = Counter(map(tuple, read_csv(spark, f"{out}/{feed}", schema).collect()))
+        source = Counter(map(tuple, spark.read.parquet(f"{folder}/{table}.parquet").drop("_loaded_at").collect()))
+        assert back == source
+        assert report[feed] == sum(source.values())

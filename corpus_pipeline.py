@@ -26,7 +26,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages that occur more than once go; documents without any keep their text as it is."""
-    judged = repeats.remove_repeats(docs)
+    judged = repeats.remove_repeats(docs.drop("n_chars"))
     text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.text")).otherwise(F.col("text"))
     return _with_text(judged, text, docs.columns)
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import raw_text, window_hashes, word_hashes
+from starmart.llm.text import window_hashes, word_hashes
 
 WIDTH = 35
 #: Windows that a task settles by itself before it sends the rest on.
@@ -122,12 +122,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     mask = np.uint64((1 << 64) - (1 << (64 - PROBE_BITS)))
 
     def probes(row: pd.Series) -> Windows:
-        rolling = window_hashes(word_hashes(row.raw), block) & mask
+        rolling = window_hashes(word_hashes(row.raw or b""), block) & mask
         at = np.arange(0, len(rolling), block)
         return np.delete(rolling, at), at, rolling[at]
 
     def around_hits(row: pd.Series) -> Windows:
-        whole = window_hashes(word_hashes(row.raw), width)
+        whole = window_hashes(word_hashes(row.raw or b""), width)
         near = np.zeros(len(whole) + block, bool)
         for back in range(block):
             near[np.maximum(np.asarray(row.found) - back, 0)] = True
@@ -138,7 +138,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     def keep(raw: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for text, starts in zip(raw, found):
-            words, n_removed = text.split(), 0
+            words, n_removed = (text or b"").split(), 0
             n_words = len(words)
             if starts is not None and len(starts):
                 depth = np.zeros(n_words + 1, np.int64)
@@ -150,13 +150,17 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             rows.append((n_words, n_removed, hashlib.sha256(text).hexdigest(), text.decode("utf-8", "replace")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "text"])
 
-    columns = [F.col(f"`{name}`") for name in docs.columns]
-    texts = docs.select(F.struct(*columns).alias("row"), raw_text("text").alias("raw")).withColumn(
-        "doc_key", F.xxhash64("row.doc_id", "raw")
+    others = {f"column_{i}": name for i, name in enumerate(docs.columns) if name != "text"}
+    texts = docs.select(
+        *(F.col(f"`{name}`").alias(own) for own, name in others.items()),
+        F.col("text").cast("string").cast("binary").alias("raw"), F.xxhash64("doc_id", "text").alias("doc_key"),
     )
     hits = found_elsewhere(texts.select("doc_key", "raw"), probes)
     # Reading every column here lets both joins share one exchange of the texts.
-    near = texts.join(hits, "doc_key").select("doc_key", "raw", "found", F.length(F.col("row").cast("string")).alias("size"))
+    every = F.length(F.concat_ws("", *(F.col(own).cast("string") for own in others)))
+    near = texts.join(hits, "doc_key").select("doc_key", "raw", "found", every.alias("size"))
     repeated = found_elsewhere(near, around_hits)
     judged = texts.join(repeated, "doc_key", "left").withColumn("repeats", keep("raw", "found"))
-    return judged.select("row.*", "repeats")
+    text = F.col("raw").cast("string")
+    names = {name: own for own, name in others.items()}
+    return judged.select(*((F.col(names[name]) if name in names else text).alias(name) for name in docs.columns), "repeats")

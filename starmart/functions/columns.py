@@ -18,7 +18,7 @@ KEY_SEPARATOR = "-"
 
 # Event times accepted from the clickstream: a date, 'T' or a space, a time,
 # and optionally 1 to 6 fraction digits.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # A word starts after any Unicode whitespace (no-break spaces included) or
 # a hyphen; apostrophes do not start a word.

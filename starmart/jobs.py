@@ -240,6 +240,11 @@ def web_event_load_batches(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.web_event_load_batches(RawTables.from_parquet(spark, folder).web_events)
 
 
+def late_web_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clickstream rows that arrived later than they were due, per day and type."""
+    return diagnostics.late_web_events(RawTables.from_parquet(spark, folder).web_events)
+
+
 def quarantined_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clickstream rows with an unreadable event time."""
     return diagnostics.quarantined_web_events(RawTables.from_parquet(spark, folder).web_events)

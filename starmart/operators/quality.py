@@ -101,6 +101,8 @@ _VALUE_KINDS = ("unique", "unique_rows", "primary_key", "relationships")
 def _key(check: Check, index: int) -> str:
     """Name of the (key, value) pair a check reads: the column itself for
     kinds that need its values or NULLs, a derived flag for the others."""
+    if check.kind == "relationships":
+        return f"{check.column} in {check.parent}.{check.parent_column}"
     if check.kind == "accepted_values":
         return f"accepted#{index}"
     if check.kind == "expression":
@@ -159,7 +161,7 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
             children.setdefault((c.parent, c.parent_column), []).append(c)
     for (parent, parent_column), related in children.items():
         # One scan of each parent column serves every check that points at it.
-        tags = F.array(*[F.struct(F.lit(c.model).alias("model"), F.lit(c.column).alias("key")) for c in related])
+        tags = F.array(*[F.struct(F.lit(c.model).alias("model"), F.lit(_key(c, 0)).alias("key")) for c in related])
         value = F.col(parent_column).cast("string")
         rows.append(
             models[parent]

@@ -230,6 +230,29 @@ def web_event_load_batches(raw_events: DataFrame) -> DataFrame:
     )
 
 
+def late_web_events(raw_events: DataFrame) -> DataFrame:
+    """Per event day and type, the rows that came in a later load than they were due in.
+
+    An event is due in the first load whose date is after its own day.
+    There are as many loads as deliveries, so their times fit in one row.
+    """
+    events = raw_events.select(
+        parse_event_time("event_timestamp").cast("date").alias("day"),
+        F.lower("event_type").alias("event_type"),
+        F.col("_loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+    )
+    loads = events.agg(F.array_sort(F.collect_set("loaded_at")).alias("loads"))
+    due = F.get(F.filter("loads", lambda load: load.cast("date") > F.col("day")), F.lit(0))
+    return (
+        events.groupBy("day", "event_type", "loaded_at")
+        .agg(_count().alias("n"))
+        .crossJoin(F.broadcast(loads))
+        .where(F.col("loaded_at") > due)
+        .groupBy(F.date_format("day", "yyyyMMdd").cast("int").alias("event_date_key"), "event_type")
+        .agg(F.sum("n").alias("late_rows"))
+    )
+
+
 def quarantined_web_events(raw_events: DataFrame) -> DataFrame:
     """Raw clickstream rows whose event time is present but unreadable."""
     return raw_events.where(

@@ -97,6 +97,8 @@ def overwrite_table(
     spark = df.sparkSession
     ensure_database(spark, database)
     path = location or f"{warehouse_root(spark)}/{database}.db/{table}"
+    if bucket_by is not None:
+        df = df.repartition(bucket_by[1], bucket_by[0])  # one file per bucket
     rows = Observation(f"rows_{database}_{table}")
     writer = df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
     if bucket_by is not None:

@@ -48,7 +48,10 @@ def read_rate_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def _parsed(payloads: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed document parts and a validity flag to each payload."""
-    doc = F.from_json(F.col(body), _OBJECT)
+    # As the only element of a list, so that text after the document makes it invalid.
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{_OBJECT}>")
+    doc = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    rates_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(body)), "$.rates", "variant"))
     rates_text = doc["rates"]
     by_day = F.from_json(rates_text, _OBJECT)
     quotes = F.transform_values(by_day, lambda _day, text: F.from_json(text, _QUOTES))
@@ -56,13 +59,14 @@ def _parsed(payloads: DataFrame, body: str = "body") -> DataFrame:
         payloads.withColumn("_doc", doc)
         .withColumn("_by_day", quotes)
         .withColumn("_rates_text", rates_text)
+        .withColumn("_rates_kind", rates_kind)
         .withColumn(
             "_reason",
             F.when(F.col("_doc").isNull(), F.lit("body is not a JSON object"))
             .when(F.col("_rates_text").isNull(), F.lit(None))
-            .when(F.col("_by_day").isNull(), F.lit("rates is not an object"))
+            .when(F.col("_by_day").isNull() | ~F.col("_rates_kind").startswith("OBJECT"), F.lit("rates is not an object"))
             .when(
-                ~F.forall(F.map_values("_by_day"), lambda q: q.isNotNull()),
+                ~F.forall(F.map_values("_by_day"), lambda q: q.isNotNull() & ~F.exists(F.map_values(q), F.isnan)),
                 F.lit("a rates entry is not a currency-to-number object"),
             ),
         )

@@ -34,16 +34,17 @@ def measured(docs: DataFrame) -> DataFrame:
     trimmed = F.btrim(text, F.lit(SPACES))
     split = row.withColumn("words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE + "+")))
     split = split.withColumn("n_words", F.size("words"))
-    bits = "greatest(1, cast(ceil(log2(n_words + 1)) as int))"
+    # A column of its own, so that it isn't worked out for every word.
+    split = split.withColumn("bits", F.greatest(F.lit(1), F.ceil(F.log2(F.col("n_words") + 1)).cast("int")))
     keys = F.expr(f"""
         case when n_words < 4 then cast(array() as array<bigint>) else sort_array(transform(sequence(0, n_words - 3), i ->
-            shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), {bits}) | cast(i as bigint))) end""")
+            shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | cast(i as bigint))) end""")
     # Positions of the windows whose neighbour in the sort order has the same hash.
     starts = F.expr(f"""
         sort_array(transform(filter(keys, (k, j) ->
-            (j > 0 and shiftright(k, {bits}) = shiftright(keys[greatest(j - 1, 0)], {bits})) or
-            (j < size(keys) - 1 and shiftright(k, {bits}) = shiftright(keys[least(j + 1, size(keys) - 1)], {bits}))),
-            k -> k & (shiftleft(1L, {bits}) - 1)))""")
+            (j > 0 and shiftright(k, bits) = shiftright(keys[greatest(j - 1, 0)], bits)) or
+            (j < size(keys) - 1 and shiftright(k, bits) = shiftright(keys[least(j + 1, size(keys) - 1)], bits))),
+            k -> k & (shiftleft(1L, bits) - 1)))""")
     covered = F.expr("aggregate(starts, named_struct('n', 0L, 'end', 0L), (a, s) -> "
                      "named_struct('n', a.n + s + 3 - greatest(a.end, s), 'end', s + 3), a -> a.n)")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")

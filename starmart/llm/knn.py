@@ -2,9 +2,10 @@
 
 Pivots divide the space into cells.  A summary of each cell's queries --
 their largest distance from the pivot and the lowest score that their k-th
-result is sure to reach -- bounds what any vector can score for them, so a
-vector is sent only to the cells where it may still count.  Cells are dealt
-out in blocks of queries and slices of vectors and solved locally.
+result is sure to reach -- bounds what any vector can score for them.  Cells
+are grouped into blocks of about equally many queries; a vector is sent once
+to each block with a cell where it may still count, and blocks are solved
+locally, against one slice of the vectors at a time.
 """
 
 from __future__ import annotations
@@ -87,16 +88,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K, pivots: int = PIVOTS
     queries = whole.where("is_query").mapInPandas(to_cells, "vec_id long, vector array<double>, cell int, radius double, sure double")
     # One row per pivot.
     summary = queries.groupBy("cell").agg(F.count("*").alias("n"), F.max("radius").alias("radius"), F.min("sure").alias("sure")).toPandas()
-    cells, blocks = summary["cell"].to_numpy(), -(-summary["n"].to_numpy() // query_block)
+    summary = summary.sort_values("cell")
+    cells, sizes = summary["cell"].to_numpy(), summary["n"].to_numpy()
+    before = np.cumsum(sizes) - sizes  # queries of the cells before each one
+    first_block, last_block = before // query_block, (before + sizes - 1) // query_block
 
     def where_needed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             own = matrix(frame["vector"], width)
             reach = own @ centres[cells].T + np.sqrt((own**2).sum(axis=1))[:, None] * summary["radius"].to_numpy()
-            for number, (cell, count) in enumerate(zip(cells, blocks)):
-                needed = frame.loc[reach[:, number] * (1 + 1e-9) + 1 >= summary["sure"][number], ["vec_id", "vector"]]
-                for block in range(count):
-                    yield needed.assign(cell=cell, block=block)
+            needed = reach * (1 + 1e-9) + 1 >= summary["sure"].to_numpy()
+            for block in range(last_block[-1] + 1):
+                inside = (first_block <= block) & (block <= last_block)
+                yield frame.loc[needed[:, inside].any(axis=1), ["vec_id", "vector"]].assign(block=block)
 
     def solve(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
@@ -108,13 +112,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K, pivots: int = PIVOTS
                 found.append(best(wanted @ matrix(part["vector"], width).T, part["vec_id"].to_numpy(), query_ids, k))
         return first_k(pd.concat(found), k).astype("int64")
 
-    number_of_blocks = F.create_map(*(F.lit(int(x)) for pair in zip(cells, blocks) for x in pair))
-    block = F.pmod(F.xxhash64("vec_id"), F.element_at(number_of_blocks, F.col("cell"))).cast("int")
+    per_cell = lambda values: F.element_at(F.create_map(*(F.lit(int(x)) for pair in zip(cells, values) for x in pair)), F.col("cell"))
+    place = per_cell(before) + F.pmod(F.xxhash64("vec_id"), per_cell(sizes))
+    block = F.floor(place / query_block).cast("int")
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-    asked = queries.select("vec_id", "vector", "cell", block.alias("block"), every_slice.alias("slice"))
-    held = whole.mapInPandas(where_needed, "vec_id long, vector array<double>, cell int, block int")
+    asked = queries.select("vec_id", "vector", block.alias("block"), every_slice.alias("slice"))
+    held = whole.mapInPandas(where_needed, "vec_id long, vector array<double>, block int")
     held = held.withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int"))
-    keys = ("cell", "block", "slice")
+    keys = ("block", "slice")
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(solve, RESULT)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -11,7 +11,7 @@ build, streams) run their main work themselves.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +31,7 @@ from starmart.sources import files, jdbc, landing, rates
 from starmart.sources.raw import RawTables
 from starmart.sources.schemas import RAW_WEB_EVENTS
 from starmart.streaming import order_lines, web_events
-from starmart.streaming.common import checkpoint_root, run_to_end
+from starmart.streaming.common import run_to_end
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -452,42 +452,53 @@ def load_operational_db(spark: SparkSession, folder: str, url: str, properties:
 # Streams ------------------------------------------------------------------------------
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a stream, under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/starmart/{job}/{uuid.uuid4().hex}"
+def _arriving(folder: str, table: str) -> str:
+    """The table's files in ``folder``: one Parquet file, or a folder that files arrive in."""
+    return f"{folder.rstrip('/')}/{table}.parquet*"
 
 
-def stream_land_web_events(spark: SparkSession, arriving: str, run_folder: str | None = None) -> DataFrame:
-    """Land clickstream files arriving in ``arriving`` into a raw table; the
-    table after the stream has caught up."""
-    root = run_folder or _run_folder(spark, "stream_land_web_events")
-    run_to_end(web_events.land_web_events(spark, arriving, f"{root}/table", f"{root}/checkpoint"))
+def _stream_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a stream over ``folder`` keeps its table and progress.
+
+    The place is the same for every run, so a stream that is started again
+    goes on where it stopped.
+    """
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{landing.warehouse_root(spark)}/streams/{job}/{source}"
+
+
+def stream_land_web_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Land arriving clickstream files in a raw table; the table after the
+    stream has caught up."""
+    root = _stream_folder(spark, "land_web_events", folder)
+    source = _arriving(folder, "raw_web_events")
+    run_to_end(web_events.land_web_events(spark, source, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.schema(RAW_WEB_EVENTS).parquet(f"{root}/table")
 
 
-def stream_fct_web_events(spark: SparkSession, arriving: str, run_folder: str | None = None) -> DataFrame:
+def stream_fct_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Build the web-event fact from arriving clickstream files."""
-    root = run_folder or _run_folder(spark, "stream_fct_web_events")
-    run_to_end(web_events.build_fct_web_events(spark, arriving, f"{root}/table", f"{root}/checkpoint"))
+    root = _stream_folder(spark, "fct_web_events", folder)
+    source = _arriving(folder, "raw_web_events")
+    run_to_end(web_events.build_fct_web_events(spark, source, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
 
-def stream_hourly_event_counts(spark: SparkSession, arriving: str, run_folder: str | None = None) -> DataFrame:
+def stream_hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly event counts per type over arriving clickstream files."""
-    root = run_folder or _run_folder(spark, "stream_hourly_event_counts")
-    run_to_end(web_events.count_events_hourly(spark, arriving, f"{root}/counts", f"{root}/checkpoint"))
+    root = _stream_folder(spark, "hourly_event_counts", folder)
+    source = _arriving(folder, "raw_web_events")
+    run_to_end(web_events.count_events_hourly(spark, source, f"{root}/counts", f"{root}/checkpoint"))
     return web_events.read_hourly_counts(spark, f"{root}/counts")
 
 
-def stream_enrich_order_lines(
-    spark: SparkSession, arriving: str, folder: str, run_folder: str | None = None
-) -> DataFrame:
-    """Enrich order-line files arriving in ``arriving`` with the headers and
-    rates of the raw tables in ``folder``."""
+def stream_enrich_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich arriving order-line files with the folder's headers and rates."""
     m = _models(spark, folder)
-    root = run_folder or _run_folder(spark, "stream_enrich_order_lines")
+    root = _stream_folder(spark, "enrich_order_lines", folder)
     query = order_lines.enrich_order_lines(
-        spark, arriving, m.stg_postgres__orders, m.int_fx__daily_rates, f"{root}/table", f"{root}/checkpoint"
+        spark, _arriving(folder, "raw_order_items"), m.stg_postgres__orders, m.int_fx__daily_rates,
+        f"{root}/table", f"{root}/checkpoint",
     )
     run_to_end(query)
     return spark.read.parquet(f"{root}/table")

@@ -6,18 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starmart.operators.relational import checkpoint_dir
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or checkpoint_dir(spark)
-    if not root:
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
-    return root.rstrip("/")
-
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None

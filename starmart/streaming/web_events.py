@@ -48,37 +48,16 @@ def build_fct_web_events(
     )
 
 
-def hourly_event_counts(events: DataFrame, watermark: str | None = None) -> DataFrame:
+def hourly_event_counts(events: DataFrame) -> DataFrame:
     """Events per aligned one-hour window and event type (NULL a group).
 
-    Works on a batch or a streaming frame of staged events; rows without an
-    event time are not counted.  By default no watermark is set, so late
-    rows update their window however late they arrive; the state is one
-    counter per (hour, type).  A ``watermark`` delay (such as ``"3 days"``)
-    bounds that state instead: windows older than the latest event time
-    minus the delay are finalized and rows arriving for them are ignored.
+    Rows without an event time are not counted.
     """
-    timed = events.where(F.col("event_at").isNotNull())
-    if watermark is None:
-        return (
-            timed.groupBy(F.window("event_at", "1 hour").alias("w"), "event_type")
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select(F.col("w.start").alias("window_start"), "event_type", "events")
-        )
-    # Watermarks need an instant; the wall-clock time read as UTC is one,
-    # so windows keep their whole-hour boundaries in any session time zone.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("event_at")))
     return (
-        timed.withColumn("_event_instant", instant)
-        .withWatermark("_event_instant", watermark)
-        .groupBy(F.window("_event_instant", "1 hour").alias("w"), "event_type")
+        events.where(F.col("event_at").isNotNull())
+        .groupBy(F.window("event_at", "1 hour").alias("w"), "event_type")
         .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch).alias("window_start"),
-            "event_type",
-            "events",
-        )
+        .select(F.col("w.start").alias("window_start"), "event_type", "events")
     )
 
 
@@ -89,25 +68,21 @@ def count_events_hourly(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    watermark: str | None = None,
 ) -> StreamingQuery:
-    """Keep hourly event counts up to date as clickstream files arrive.
+    """Count clickstream events per hour as their files arrive.
 
-    Each micro-batch writes the windows it changed to
+    Each micro-batch writes the counts of its own rows to
     ``<counts_path>/batch_id=<id>``, overwriting that folder, so a replayed
-    batch rewrites the same rows; :func:`read_hourly_counts` takes the
-    latest count of every window.  ``watermark`` is passed to
-    :func:`hourly_event_counts`; by default late rows are never dropped.
+    batch rewrites the same rows.  :func:`read_hourly_counts` adds them up.
+    The stream keeps no state, and late rows count however late they arrive.
     """
     staged = stg_s3__web_events(file_stream(spark, source, RAW_WEB_EVENTS, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counts_path.rstrip('/')}/batch_id={batch_id}")
+        hourly_event_counts(batch).write.mode("overwrite").parquet(f"{counts_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = (
-        hourly_event_counts(staged, watermark)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        staged.writeStream.option("checkpointLocation", checkpoint)
         .queryName("hourly_event_counts")
         .foreachBatch(write_batch)
     )
@@ -116,8 +91,6 @@ def count_events_hourly(
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """Current hourly counts: for each window and type, its latest batch's count."""
-    updates = spark.read.parquet(counts_path)
-    return updates.groupBy("window_start", "event_type").agg(
-        F.max_by("events", "batch_id").cast("bigint").alias("events")
-    )
+    """Hourly counts over all micro-batches so far."""
+    counted = spark.read.parquet(counts_path)
+    return counted.groupBy("window_start", "event_type").agg(F.sum("events").alias("events"))

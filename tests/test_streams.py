@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
+from starmart import jobs
 from starmart.plans.marts import fct_web_events
 from starmart.plans.staging import stg_s3__web_events
-from starmart.sources.schemas import RAW_WEB_EVENTS
+from starmart.sources.schemas import RAW_ORDER_ITEMS, RAW_WEB_EVENTS
 from starmart.streaming.common import run_to_end
+from starmart.streaming.order_lines import enrich_order_lines
 from starmart.streaming.web_events import (
     build_fct_web_events,
     count_events_hourly,
@@ -63,17 +67,57 @@ def test_hourly_counts_update_with_late_rows(spark, scratch):
     assert ("page_view", 3) in {(r[1], r[2]) for r in got}
 
 
-def test_watermark_bounds_state_and_ignores_very_late_rows(spark, scratch):
-    root = scratch / "stream_hourly_watermark"
-    arriving, counts, checkpoint = str(root / "in"), str(root / "counts"), str(root / "checkpoint")
-    # A row from a much later day, then a row for the first hour, both made up for the test.
-    future = [(9, "s-9", None, "search", "/p/9", "2025-03-10T00:00:00", "2026-01-04 00:00:00")]
-    _arrive(spark, arriving, ODD_EVENTS)
-    run_to_end(count_events_hourly(spark, arriving, counts, checkpoint, max_files_per_trigger=1, watermark="1 day"))
-    _arrive(spark, arriving, future)
-    run_to_end(count_events_hourly(spark, arriving, counts, checkpoint, max_files_per_trigger=1, watermark="1 day"))
-    _arrive(spark, arriving, LATE)
-    run_to_end(count_events_hourly(spark, arriving, counts, checkpoint, max_files_per_trigger=1, watermark="1 day"))
-    got = {(str(r[0]), r[1]): r[2] for r in read_hourly_counts(spark, counts).collect()}
-    assert got[("2025-01-01 00:00:00", "page_view")] == 2
-    assert got[("2025-03-10 00:00:00", "search")] == 1
+def _break_off(checkpoint, table=None):
+    """Make the last micro-batch look unfinished: never committed and, with a
+    ``table``, not recorded there either, so that its files are left over."""
+    last = max(int(f.name) for f in (checkpoint / "commits").iterdir() if f.name.isdigit())
+    logs = [checkpoint / "commits"] + ([table / "_spark_metadata"] if table else [])
+    for log in logs:
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
+
+
+def _lines_stream(data_root):
+    folder = str(data_root / "sf0.001")
+
+    def start(spark, source, table, checkpoint, **options):
+        orders, rates = jobs.stg_postgres__orders(spark, folder), jobs.int_fx__daily_rates(spark, folder)
+        return enrich_order_lines(spark, source, orders, rates, table, checkpoint, **options)
+
+    return start
+
+
+@pytest.mark.parametrize("recorded", [True, False])
+@pytest.mark.parametrize("name", ["land", "fact", "counts", "lines"])
+def test_a_stop_in_mid_batch_loses_and_repeats_nothing(spark, scratch, data_root, name, recorded):
+    start = {
+        "land": land_web_events, "fact": build_fct_web_events, "counts": count_events_hourly, "lines": _lines_stream(data_root),
+    }[name]
+    root = scratch / f"broken_{name}_{recorded}"
+    source, table, checkpoint = str(root / "in"), root / "table", root / "checkpoint"
+    if name == "lines":
+        rows = spark.read.parquet(str(data_root / "sf0.001" / "raw_order_items.parquet")).select(*RAW_ORDER_ITEMS.names)
+    else:
+        rows = spark.createDataFrame(ODD_EVENTS + LATE, RAW_WEB_EVENTS)
+    first, second, third = rows.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(source)
+    run_to_end(start(spark, source, str(table), str(checkpoint), max_files_per_trigger=1))
+    _break_off(checkpoint, None if recorded or name == "counts" else table)
+    third.coalesce(1).write.mode("append").parquet(source)
+    run_to_end(start(spark, source, str(table), str(checkpoint), max_files_per_trigger=1))
+    want = {
+        "land": lambda: rows,
+        "fact": lambda: fct_web_events(stg_s3__web_events(rows)),
+        "counts": lambda: hourly_event_counts(stg_s3__web_events(rows)),
+        "lines": lambda: jobs.int_order_items__enriched(spark, str(data_root / "sf0.001")),
+    }[name]()
+    got = read_hourly_counts(spark, str(table)) if name == "counts" else spark.read.parquet(str(table))
+    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_stream_jobs_read_tables_in_place_and_resume(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    events = spark.read.parquet(f"{folder}/raw_web_events.parquet").count()
+    assert jobs.stream_land_web_events(spark, folder).count() == events
+    assert jobs.stream_land_web_events(spark, folder).count() == events

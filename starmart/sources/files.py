@@ -43,18 +43,19 @@ def write_csv(df: DataFrame, path: str) -> int:
     return written
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema.
 
-    Fails fast on a malformed line instead of silently nulling it, reads
-    quoted fields that span lines, and tells NULL (an empty field) from the
-    empty string (``""``).
+    Fails fast on a malformed line instead of silently nulling it, and tells
+    NULL (an empty field) from the empty string (``""``).  Large files are
+    read in parts by many tasks; ``multi_line`` reads quoted fields that span
+    lines, for which each file must be read whole.
     """
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("nullValue", READ_NULL_MARKER)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)

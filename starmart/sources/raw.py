@@ -67,6 +67,7 @@ class RawTables:
         clickstream_csv: str,
         spend_csv: str,
         rate_documents: str,
+        multi_line: bool = False,
     ) -> "RawTables":
         """Raw tables from their delivery formats.
 
@@ -74,14 +75,15 @@ class RawTables:
         :func:`starmart.sources.jdbc.read_jdbc`) under ``customers``,
         ``products``, ``orders`` and ``order_items``; the clickstream and
         spend feeds are CSV folders read with their declared schemas; the
-        rate documents are JSON files, one document each.
+        rate documents are JSON files, one document each.  ``multi_line``
+        is for CSV feeds with line breaks inside fields.
         """
         from starmart.sources.files import read_csv
         from starmart.sources.rates import read_rate_documents
 
         def feed(path: str, name: str) -> DataFrame:
             schema = StructType([f for f in RAW_SCHEMAS[name].fields if f.name != "_loaded_at"])
-            return read_csv(spark, path, schema)
+            return read_csv(spark, path, schema, multi_line)
 
         return cls(
             customers=extracts["customers"],
@@ -110,5 +112,9 @@ class RawTables:
         )
 
     def by_name(self) -> dict[str, DataFrame]:
-        """Raw table name -> DataFrame, in load order."""
-        return {name: getattr(self, field) for name, field in _FIELD.items()}
+        """Raw table name -> DataFrame, in load order.
+
+        Rates that were landed as quotes are listed as ``fx_rates``.
+        """
+        tables = {name: getattr(self, field) for name, field in _FIELD.items()} | {"fx_rates": self.fx_quotes}
+        return {name: table for name, table in tables.items() if table is not None}

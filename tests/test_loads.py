@@ -33,7 +33,7 @@ def test_csv_round_trip_keeps_every_row(spark, scratch):
     df = spark.createDataFrame(ODD_EVENTS, RAW_WEB_EVENTS)
     path = str(scratch / "csv" / "web_events")
     assert write_csv(df, path) == len(ODD_EVENTS)
-    back = read_csv(spark, path, RAW_WEB_EVENTS)
+    back = read_csv(spark, path, RAW_WEB_EVENTS, multi_line=True)
     assert Counter(tuple(r) for r in back.collect()) == Counter(ODD_EVENTS)
     with open(os.path.join(path, sorted(_data_files(path))[0])) as f:
         assert f.readline().strip() == ",".join(RAW_WEB_EVENTS.names)
@@ -93,6 +93,28 @@ def test_build_from_the_bucketed_raw_layer_needs_no_order_shuffle(spark, data_ro
     assert "Exchange hashpartitioning(order_id" not in text
 
 
+def test_freshness_of_the_landed_raw_layer(spark, data_root):
+    from starmart.operators.quality import source_freshness
+    from starmart.sources.raw import RawTables
+
+    folder = str(data_root / "sf0.001")
+    load_raw_sources(spark, RawTables.from_parquet(spark, folder), dt.datetime(2026, 1, 2), database="raw_fresh")
+    found = source_freshness(RawTables.from_landed(spark, "raw_fresh").by_name(), dt.datetime(2026, 1, 2, 1)).collect()
+    assert len(found) == 7 and "fx_rates" in {r.source_table for r in found}
+    assert {(r.age_seconds, r.status) for r in found} == {(3600, "pass")}
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    from tests.test_plans import settings
+
+    path = str(scratch / "csv" / "numbers")
+    write_csv(spark.range(20_000).coalesce(1), path)
+    with settings(spark, **{"spark.sql.files.maxPartitionBytes": "16384", "spark.sql.files.openCostInBytes": "0"}):
+        back = read_csv(spark, path, "id long")
+        assert back.rdd.getNumPartitions() > 1
+        assert back.distinct().count() == 20_000
+
+
 def test_malformed_csv_fails_instead_of_nulling(spark, scratch):
     import pytest
 

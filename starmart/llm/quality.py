@@ -20,6 +20,8 @@ MAX_REPEATED_SHARE = 0.5
 MAX_HOST_RATE = 0.9
 #: Documents that the prior counts for at most, so that alike hosts keep their own evidence.
 MAX_PRIOR = 100.0
+#: Parts into which every host's documents are dealt when they meet its verdict.
+HOST_PARTS = 64
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -81,12 +83,19 @@ def rejected_hosts(failures: DataFrame, max_rate: float = MAX_HOST_RATE) -> Data
     return hosts.join(F.broadcast(prior)).where(rate > max_rate).select("host")  # the prior is one row
 
 
+def in_parts(hosts: DataFrame) -> DataFrame:
+    """Each host once for every part of its documents, so that a large host is no single task."""
+    return hosts.withColumn("host_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """doc_id, the measures and ``kept`` for every document."""
     judged = stored(measured(docs.select("doc_id", "text", "source")).select("row.doc_id", "row.source", "measures"))
     hosts = rejected_hosts(judged.select(F.col("source").alias("host"), F.col("measures.base_failed").alias("failed")))
     verdict = ~F.col("measures.base_failed") & F.col("host").isNull()
-    return judged.join(hosts, judged["source"] == hosts["host"], "left").select("doc_id", "measures.*", verdict.alias("kept"))
+    dealt, hosts = judged.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(HOST_PARTS))), in_parts(hosts)
+    own_host = (dealt["source"] == hosts["host"]) & (dealt["part"] == hosts["host_part"])
+    return dealt.join(hosts, own_host, "left").select("doc_id", "measures.*", verdict.alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
@@ -99,5 +108,6 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     # A condition on the row number can't move below the measures, which would work them out twice.
     numbered = measured(docs).withColumn("number", F.monotonically_increasing_id())
     good = numbered.where("number >= 0 and not measures.base_failed")
-    hosts = rejected_hosts(failures)
-    return good.join(hosts, good["row.source"] == hosts["host"], "left_anti").select("row.*")
+    hosts = in_parts(rejected_hosts(failures))
+    own_host = (good["row.source"] == hosts["host"]) & (F.pmod(good["number"], F.lit(HOST_PARTS)) == hosts["host_part"])
+    return good.join(hosts, own_host, "left_anti").select("row.*")

@@ -3,7 +3,7 @@
 A check is declared as data (:class:`Check`) and evaluated by
 :func:`run_checks`, which reads each model once for all of its checks:
 every checked column -- or a derived flag, for not-null-only columns,
-accepted values and expressions -- becomes a (model, key, value) row, the
+accepted values and expressions -- becomes a (tag, value) row, the
 parents of relationship checks add their key values as tagged rows, and
 all rows of all models are counted in one grouped aggregation.  Every
 failure count is read from those counts: NULL rows, shared values, rows
@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.config import FRESHNESS_ERROR_AFTER, FRESHNESS_WARN_AFTER
 from starmart.operators.relational import literal_rows
@@ -110,15 +111,35 @@ def _key(check: Check, index: int) -> str:
     return check.column
 
 
-def _pair_value(check: Check, needs_values: bool) -> Column:
+def _is_whole(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, IntegralType)
+
+
+def _entry(tag: int, value: Column, whole: bool, parent: bool = False) -> Column:
+    """A counted value: whole numbers stay numbers, everything else is text."""
+    return F.struct(
+        F.lit(tag).alias("tag"),
+        (value if whole else F.lit(None)).cast("bigint").alias("number"),
+        (F.lit(None) if whole else value).cast("string").alias("text"),
+        F.lit(parent).alias("parent"),
+    )
+
+
+def _child_entry(tag: int, check: Check, needs_values: bool, whole: bool) -> Column:
     col = F.col(check.column)
     if check.kind == "accepted_values":
-        return F.when(col.isNotNull() & ~col.isin(*check.values), col.cast("string"))
+        return _entry(tag, F.when(col.isNotNull() & ~col.isin(*check.values), col), whole=False)
     if check.kind == "expression":
-        return F.when(~F.coalesce(F.expr(check.predicate), F.lit(True)), F.lit("1"))
+        return _entry(tag, F.when(~F.coalesce(F.expr(check.predicate), F.lit(True)), F.lit(1)), whole=True)
     if needs_values:
-        return col.cast("string")
-    return F.when(col.isNotNull(), F.lit("1"))
+        return _entry(tag, col, whole)
+    return _entry(tag, F.when(col.isNotNull(), F.lit(1)), whole=True)
+
+
+def _compares_numbers(models: Mapping[str, DataFrame], check: Check) -> bool:
+    """Whether the checked values, and those of the parent if there is one, are whole numbers."""
+    own = _is_whole(models[check.model], check.column)
+    return own and (check.kind != "relationships" or _is_whole(models[check.parent], check.parent_column))
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_rows: bool = False) -> DataFrame:
@@ -130,8 +151,9 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
     count, read from the same pass.
 
     Each model is scanned once: its checked columns (and derived flags)
-    become (model, key, value) rows.  For a relationship the parent's key
-    values join the same rows, tagged as parent rows, so one grouped count
+    become rows of a small tag and a value; ids travel as numbers.  For a
+    relationship the parent's key values join the same rows, marked as parent
+    rows, so one grouped count
     over all models yields every statistic: NULL rows, shared values, rows
     holding shared values, values outside a list, and child values with no
     parent row -- no anti join is needed.  Map-side partial aggregation
@@ -143,41 +165,36 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
     if unknown:
         raise ValueError(f"unknown check kinds: {unknown}")
     rows, declared = [], []
+    tags: dict[tuple[str, str], int] = {}
     for model in dict.fromkeys(c.model for c in checks):
         own = [(i, c) for i, c in enumerate(checks) if c.model == model]
         valued = {c.column for _, c in own if c.kind in _VALUE_KINDS}
-        pairs: dict[str, Column] = {}
+        entries: dict[int, Column] = {}
         for i, c in own:
-            pairs.setdefault(_key(c, i), _pair_value(c, c.column in valued))
-            declared.append((c.model, c.check_name, c.column, _key(c, i), c.kind))
-        entries = [
-            F.struct(F.lit(model).alias("model"), F.lit(k).alias("key"), v.alias("value"), F.lit(False).alias("parent"))
-            for k, v in pairs.items()
-        ]
-        rows.append(models[model].select(F.explode(F.array(*entries)).alias("p")).select("p.*"))
-    children: dict[tuple[str, str], list[Check]] = {}
+            tag = tags.setdefault((model, _key(c, i)), len(tags))
+            if tag not in entries:
+                entries[tag] = _child_entry(tag, c, c.column in valued, _compares_numbers(models, c))
+            declared.append((c.model, c.check_name, c.column, tag, c.kind))
+        rows.append(models[model].select(F.explode(F.array(*entries.values())).alias("p")).select("p.*"))
+    children: dict[tuple[str, str], dict[int, bool]] = {}
     for c in checks:
         if c.kind == "relationships":
-            children.setdefault((c.parent, c.parent_column), []).append(c)
-    for (parent, parent_column), related in children.items():
+            related = children.setdefault((c.parent, c.parent_column), {})
+            related[tags[c.model, _key(c, 0)]] = _compares_numbers(models, c)
+    for (parent, column), related in children.items():
         # One scan of each parent column serves every check that points at it.
-        tags = F.array(*[F.struct(F.lit(c.model).alias("model"), F.lit(_key(c, 0)).alias("key")) for c in related])
-        value = F.col(parent_column).cast("string")
-        rows.append(
-            models[parent]
-            .where(value.isNotNull())
-            .select(F.explode(tags).alias("t"), value.alias("value"))
-            .select("t.model", "t.key", "value", F.lit(True).alias("parent"))
-        )
+        entries = [_entry(tag, F.col(column), whole, parent=True) for tag, whole in related.items()]
+        rows.append(models[parent].where(F.col(column).isNotNull()).select(F.explode(F.array(*entries)).alias("p")).select("p.*"))
     counts = (
         union_all(rows)
-        .groupBy("model", "key", "value")
+        .groupBy("tag", "number", "text")
         .agg(F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("has_parent"))
     )
-    known = F.col("value").isNotNull() & (F.col("n") > 0)
+    is_null = F.col("number").isNull() & F.col("text").isNull()
+    known = ~is_null & (F.col("n") > 0)
     shared = known & (F.col("n") > 1)
-    stats = counts.groupBy("model", "key").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
+    stats = counts.groupBy("tag").agg(
+        F.sum(F.when(is_null, F.col("n"))).alias("null_rows"),
         F.count_if(shared).alias("dup_values"),
         F.sum(F.when(shared, F.col("n"))).alias("dup_rows"),
         F.count_if(known).alias("nonnull_values"),
@@ -185,7 +202,7 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
         F.sum(F.when(known & ~F.col("has_parent"), F.col("n"))).alias("orphan_rows"),
         F.sum("n").alias("model_rows"),
     )
-    definitions = literal_rows(rows[0].sparkSession, declared, ("model", "check_name", "column_name", "key", "kind"))
+    definitions = literal_rows(rows[0].sparkSession, declared, ("model", "check_name", "column_name", "tag", "kind"))
     failures = F.lit(0).cast("bigint")
     for kind, metrics in _FAILURES.items():
         total = F.coalesce(F.col(metrics[0]), F.lit(0))
@@ -194,7 +211,7 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
         failures = F.when(F.col("kind") == F.lit(kind), total.cast("bigint")).otherwise(failures)
     extra = [F.coalesce(F.col("model_rows"), F.lit(0)).cast("bigint").alias("model_rows")] if with_rows else []
     return (
-        definitions.join(stats, ["model", "key"], "left")
+        definitions.join(F.broadcast(stats), "tag", "left")  # one row per checked column
         .select("model", "check_name", "column_name", failures.alias("failures"), *extra)
         .withColumn("status", _status(F.col("failures")))
     )

@@ -89,12 +89,14 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Event ids on more than one staged row: copies and distinct versions.
 
     Versions compare (session, customer, type, page, time) with NULL equal
-    to NULL.  Rows are first counted per (id, version), so a heavily
-    re-delivered id is collapsed map-side before the id-level shuffle.
+    to NULL, by a 64-bit hash, so page addresses are not shuffled.  Rows are
+    first counted per (id, version), so a heavily re-delivered id is
+    collapsed map-side before the id-level shuffle.
     """
-    per_version = events.groupBy(
-        "event_id", "session_id", "customer_id", "event_type", "page_url", "event_at"
-    ).agg(_count().alias("n"))
+    compared = ("session_id", "customer_id", "event_type", "page_url", "event_at")
+    # The hash skips NULLs; the flags tell which columns they are in.
+    version = F.xxhash64(*compared, *(F.col(c).isNull() for c in compared))
+    per_version = events.groupBy("event_id", version.alias("version")).agg(_count().alias("n"))
     return (
         per_version.groupBy("event_id")
         .agg(F.sum("n").cast("bigint").alias("copies"), _count().cast("bigint").alias("versions"))

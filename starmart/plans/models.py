@@ -73,8 +73,17 @@ class Models:
         return cls(spark, RawTables.from_parquet(spark, folder), **kwargs)
 
     def with_overrides(self, overrides: dict[str, DataFrame]) -> "Models":
-        """A copy in which the given models are replaced by the given frames."""
-        return Models(self.spark, self.raw, self.start, self.end, {**self._overrides, **overrides})
+        """A copy in which the given models are replaced by the given frames.
+
+        Rate tables that are already stored are used again, unless what they
+        are built from is replaced.
+        """
+        stored = {
+            name: self.__dict__[name]
+            for name in ("stg_api__fx_rates", "int_fx__daily_rates")
+            if name in self.__dict__ and not set(LINEAGE[name][1]) & set(overrides)
+        }
+        return Models(self.spark, self.raw, self.start, self.end, {**stored, **self._overrides, **overrides})
 
     def model(self, name: str) -> DataFrame:
         """The DataFrame of the model called ``name``."""

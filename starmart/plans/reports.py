@@ -196,9 +196,14 @@ def weekend_weekday_revenue(fct_orders: DataFrame, dim_dates: DataFrame) -> Data
 
 
 def web_event_type_daily(fct_web_events: DataFrame) -> DataFrame:
-    """Per day and event type: events, distinct sessions and known visitors."""
-    return fct_web_events.groupBy("event_date_key", "event_type").agg(
-        _n().alias("events"),
+    """Per day and event type: events, distinct sessions and known visitors.
+
+    Events are first counted per session and visitor, so the two distinct
+    counts copy a row per session, not per event.
+    """
+    visits = fct_web_events.groupBy("event_date_key", "event_type", "session_id", "customer_key").agg(_n().alias("events"))
+    return visits.groupBy("event_date_key", "event_type").agg(
+        F.sum("events").alias("events"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("customer_key").alias("known_customers"),
     )

@@ -92,6 +92,12 @@ def stg_s3__web_events(raw: DataFrame, unreadable: Observation | str | None = No
     return staged.drop("_has_time")
 
 
+def unreadable_event_times(raw: DataFrame) -> int:
+    """How many raw clickstream rows have a time text that does not parse; reads that column only."""
+    time = F.col("event_timestamp")
+    return raw.where(time.isNotNull() & parse_event_time("event_timestamp").isNull()).count()
+
+
 def stg_s3__marketing_spend(raw: DataFrame) -> DataFrame:
     """Spend feed typed: date, spend in cents, whole clicks; channel
     lower-cased but untrimmed; copies and second campaigns kept."""

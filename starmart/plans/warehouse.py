@@ -10,6 +10,7 @@ and released afterwards.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,13 @@ from starmart.config import CALENDAR_END, CALENDAR_START
 from starmart.operators.concurrent import run_all
 from starmart.operators.relational import literal_rows
 from starmart.plans.models import LINEAGE, Models
+from starmart.plans.staging import unreadable_event_times
 from starmart.plans.suite import ALL_CHECKS, RECONCILE_MODEL, checks_for, run_suite
 from starmart.sources.landing import layer_database, overwrite_table
 from starmart.sources.raw import RawTables
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = (
     "model string, layer string, materialized string, status string, row_count bigint, failed_checks int"
 )
@@ -52,8 +56,11 @@ def build_warehouse(
     counts) when a model upstream of it failed a check or was skipped, and
     each model's checks run right after it is built; without it every model
     is built and the whole suite runs once at the end.  A rerun replaces
-    every stored table with the same rows.
+    every stored table with the same rows.  Clickstream rows whose time text
+    does not parse are counted and logged as a warning.
     """
+    if unreadable := unreadable_event_times(raw.web_events):
+        log.warning("%d clickstream rows have an unreadable event time", unreadable)
     database = layer_database(marts_database, "marts")
     if gate:
         return _build_gated(spark, raw, start, end, database)

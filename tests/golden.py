@@ -10,6 +10,7 @@ an orphan line is dropped.  Names and addresses are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -74,6 +75,37 @@ def golden_raw(spark: SparkSession) -> RawTables:
     )
 
 
+def golden_traffic(spark: SparkSession) -> RawTables:
+    """The same warehouse with visits and marketing spend, made up for the test:
+    a full purchase, an anonymous session over midnight, a repeated delivery, an
+    id with two versions, a row without a time and one with an impossible day."""
+    events = [
+        (1, "a", 1.0, "page_view", "/p/1", "2025-01-04T10:00:00"),
+        (2, "a", 1.0, "Product_View", "/p/2", "2025-01-04T10:00:30"),
+        (3, "a", 1.0, "add_to_cart", "/p/2", "2025-01-04T10:02:00"),
+        (4, "a", 1.0, "CHECKOUT", "/p/2", "2025-01-04T10:05:00"),
+        (5, "b", None, "page_view", "/p/1", "2025-01-04T23:59:00"),
+        (6, "b", None, "page_view", "/p/1", "2025-01-05T00:01:00"),
+        (7, "c", 2.0, "search", None, "2025-01-05T08:00:00"),
+        (8, "c", 2.0, "page_view", "/p/3", "2025-01-05T08:10:00"),
+        (8, "c", 2.0, "page_view", "/p/3", "2025-01-05T08:10:00"),
+        (9, "d", 2.0, "page_view", "/p/1", "2025-01-05T09:00:00"),
+        (9, "d", 2.0, "search", "/p/1", "2025-01-05T09:00:00"),
+        (10, None, 1.0, None, "/p/1", None),
+        (11, "e", None, "search", "/p/9", "2025-02-30T00:00:00"),
+    ]
+    spend = [
+        ("2025-01-04", "google_ads", "google_ads_202501", 10.0, 1000, 4.0),
+        ("2025-01-05", "Google_Ads", "google_ads_202501", 5.5, 500, 0.0),
+        ("2025-01-05", "meta", "meta_202501", None, 100, None),
+        ("2025-02-01", "meta", "meta_202502", 30.0, 0, 3.0),
+    ]
+    table = lambda name, rows: spark.createDataFrame([(*row, STAMP) for row in rows], RAW_SCHEMAS[name])
+    return replace(
+        golden_raw(spark), web_events=table("raw_web_events", events), marketing_spend=table("raw_marketing_spend", spend)
+    )
+
+
 # Order id -> (fx_rate, gross_amount_usd, gross_amount_local) of the order fact.
 EXPECTED_ORDERS = {
     1: (2, Decimal("20.20"), Decimal("19.20")),

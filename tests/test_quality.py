@@ -61,6 +61,19 @@ def test_relationships(spark):
     }
 
 
+def test_relationship_between_a_number_and_text(spark):
+    child = spark.createDataFrame([(7,), (8,), (8,), (None,)], "order_id long")
+    parent = spark.createDataFrame([("7",), ("x",)], "order_id string")
+    checks = [
+        Check("child", "relationships", "order_id", parent="parent", parent_column="order_id"),
+        Check("child", "unique_rows", "order_id"),
+        Check("child", "not_null", "order_id"),
+    ]
+    assert _results(run_checks({"child": child, "parent": parent}, checks)) == {
+        ("relationships", "order_id"): (2, "fail"), ("unique_rows", "order_id"): (2, "fail"), ("not_null", "order_id"): (1, "fail"),
+    }
+
+
 def test_expression_null_passes(spark):
     df = spark.createDataFrame([(0, Decimal("1.00")), (None, Decimal("0.00")), (2, Decimal("-0.01"))], "q long, a decimal(18,2)")
     assert check_expression(df, "q > 0").count() == 1

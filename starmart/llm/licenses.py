@@ -1,8 +1,10 @@
 """Licence statements in texts, recognised by their sentences.
 
-Texts are cut into sentences, and sentences into plain lower-case words.
-Those that are known licence sentences become identifiers; ordered rules
-over the identifiers name the licences.
+Texts become plain lower-case words with marks where a line, sentence or
+paragraph ends.  Known licence sentences that lie between two marks become
+identifiers; ordered rules over the identifiers name the licences.  Licence
+texts are mostly wrapped, often inside comments, so a sentence may run over
+line breaks, but not over a blank line.
 """
 
 from __future__ import annotations
@@ -41,13 +43,20 @@ RULES = {
 }
 #: A licence gives way where a fuller one is found.
 YIELDS = {"BSD-2-Clause": "BSD-3-Clause"}
-#: Ends of sentences: a full stop and a space, or a line break.
-SENTENCE_END = r"(?<=[.;:!?])\x20+|\n+"
+#: A line break before a blank line; comment marks leave a line blank.
+PARAGRAPH_END = r"\n(?=[^\p{L}\p{N}\n]*+\n)"
+#: A space after a stop, or a line break with the comment mark that follows it.
+SENTENCE_END = r"(?<=[.;:!?])\x20|\n(?:[^\p{L}\p{N}\n]*+(?:rem|dnl)(?![\p{L}\p{N}]))?+"
 
 
-def normalised(sentence: Column) -> Column:
-    """Letters and digits in lower case, everything else as one space."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def plain_words(text: Column) -> Column:
+    """Lower-case words between single spaces, with ``P`` and ``S`` at the ends of paragraphs and sentences.
+
+    Capitals can't be mistaken for words of the text.
+    """
+    lines = F.concat(F.lit("\n"), F.lower(text), F.lit("\n"))
+    marked = F.regexp_replace(F.regexp_replace(lines, PARAGRAPH_END, " P "), SENTENCE_END, " S ")
+    return F.regexp_replace(marked, r"[^\p{L}\p{N}]+", " ")
 
 
 def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Mapping[str, tuple] = RULES) -> DataFrame:
@@ -57,11 +66,11 @@ def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rul
     ones included.
     """
     known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
-    lengths = F.array(*(F.lit(n) for n in sorted({len(s) for s in sentences})))
+    # Stops within a sentence, as in "free software: you can", count no more than line breaks.
+    forms = "|".join(sentence.replace(" ", " (?:S )*+") for sentence in sorted(sentences, key=len, reverse=True))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    plain = F.transform(F.split(text, SENTENCE_END), normalised)
-    possible = F.filter(plain, lambda s: F.array_contains(lengths, F.length(s)))
-    found = F.filter(F.transform(possible, lambda s: F.element_at(known, s)), lambda i: i.isNotNull())
+    stretches = F.regexp_extract_all(plain_words(text), F.lit(f"(?<=[PS] )(?:{forms})(?= [PS] )"), F.lit(0))
+    found = F.transform(stretches, lambda s: F.element_at(known, F.replace(s, F.lit("S "), F.lit(""))))
     scanned = docs.select("doc_id", found.alias("sentences")).withColumn("sequence", F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")))
 
     def stated(name: str) -> Column:

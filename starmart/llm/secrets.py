@@ -22,11 +22,15 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Encodings from the narrowest alphabet to the widest.
 ALPHABETS = {
     "0123456789abcdef": r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567": r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-": r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$",
+    "0123456789ABCDEF": r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$",
+    UPPER + "234567": r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$",
+    LOWER + DIGITS: r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$",
+    UPPER + DIGITS: r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$",
+    UPPER + LOWER + DIGITS + "+/_-": r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$",
 }
 FALSE_DISMISSALS = 0.05
 #: Lengths from which a new class begins.

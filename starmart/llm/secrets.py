@@ -30,8 +30,10 @@ ALPHABETS = {
     UPPER + "234567": r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$",
     LOWER + DIGITS: r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$",
     UPPER + DIGITS: r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$",
-    UPPER + LOWER + DIGITS + "+/_-": r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$",
+    UPPER + LOWER + DIGITS: r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+$",
 }
+#: Of strings with other marks than letters and digits.
+BASE64, URL_SAFE = UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"
 FALSE_DISMISSALS = 0.05
 #: Lengths from which a new class begins.
 LENGTH_CLASSES = (20, 28, 40, 64, 128)
@@ -66,8 +68,14 @@ def upper_tail(z: Column) -> Column:
 
 
 def alphabet(value: Column) -> Column:
-    """The letters of the value's likely encoding; NULL if none fits."""
-    return F.coalesce(*(F.when(F.regexp_like(value, F.lit(form)), F.lit(letters)) for letters, form in ALPHABETS.items()))
+    """The letters of the value's likely encoding; NULL without both letters and digits.
+
+    The marks of both kinds of base64 meet where a key follows a path or a
+    name; the more frequent ones are the key's.
+    """
+    plain = (F.when(F.regexp_like(value, F.lit(form)), F.lit(letters)) for letters, form in ALPHABETS.items())
+    marked = F.when(F.regexp_count(value, F.lit("[+/]")) > F.regexp_count(value, F.lit("[_-]")), F.lit(BASE64)).otherwise(F.lit(URL_SAFE))
+    return F.coalesce(*plain, F.when(F.regexp_like(value, F.lit("^(?=.*[0-9])(?=.*[A-Za-z])(?=.*[+/_-])")), marked))
 
 
 def randomness(places: Column, size: Column) -> Column:
@@ -109,7 +117,9 @@ def scanned(docs: DataFrame) -> DataFrame:
     coded = F.transform("values", lambda v: F.struct(v["span"].alias("span"), v["value"].alias("value"), alphabet(v["value"]).alias("letters")))
     placed = F.transform(F.filter("coded", lambda c: c["letters"].isNotNull()), lambda c: F.struct(
         c["span"].alias("span"), F.length(c["letters"]).alias("size"),
-        F.transform(F.sequence(F.lit(1), F.length(c["value"])), lambda i: F.position(F.substring(c["value"], i, F.lit(1)), c["letters"]) - 1).alias("places"),
+        F.filter(F.transform(
+            F.sequence(F.lit(1), F.length(c["value"])), lambda i: F.position(F.substring(c["value"], i, F.lit(1)), c["letters"]) - 1
+        ), lambda p: p >= 0).alias("places"),
     ))
     tried = F.transform("placed", lambda c: F.struct(
         c["span"].alias("span"), length_class(F.size(c["places"])).alias("size"), randomness(c["places"], c["size"]).alias("p")))

@@ -182,10 +182,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near duplicates, unchanged: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are one document, of which one row stays.
-    Documents without an id can't be told apart and all stay.
+    Different texts may share a doc_id, so documents are told apart by their
+    text too, and of those with one id a hash of the text decides.  Documents
+    without an id come last.  Of a repeated row one copy stays.
     """
-    groups = near_duplicates(docs, shingle, max_bits).where("doc_id is not null")
-    kept = groups.groupBy("doc_id").agg(F.min("component_id").alias("least")).where("least = doc_id").select("doc_id")
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    kept = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, max_bits).select("component_id").distinct()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key.alias("key"))
+    return rows.join(kept, rows["key"] == kept["component_id"], "left_semi").dropDuplicates(["key"]).select("row.*")

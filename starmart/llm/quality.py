@@ -28,25 +28,23 @@ def measured(docs: DataFrame) -> DataFrame:
     """``row`` (all columns of ``docs``) and a struct ``measures``: counts and the document's own verdict.
 
     ``n_repeat_words`` counts the words in three-word windows that occur
-    more than once in the text.  Window hashes carry their positions in the
-    low bits; sorted, equal windows are neighbours.  NULL text has no words.
+    more than once in the text.  Window hashes are sorted together with their
+    positions, so equal windows are neighbours.  NULL text has no words.
     """
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACES))
     split = row.withColumn("words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE + "+")))
     split = split.withColumn("n_words", F.size("words"))
-    # A column of its own, so that it isn't worked out for every word.
-    split = split.withColumn("bits", F.greatest(F.lit(1), F.ceil(F.log2(F.col("n_words") + 1)).cast("int")))
-    keys = F.expr(f"""
-        case when n_words < 4 then cast(array() as array<bigint>) else sort_array(transform(sequence(0, n_words - 3), i ->
-            shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | cast(i as bigint))) end""")
+    keys = F.expr("""
+        case when n_words < 4 then cast(array() as array<struct<hash:bigint,at:bigint>>) else sort_array(transform(sequence(0, n_words - 3), i ->
+            named_struct('hash', xxhash64(words[i], words[i + 1], words[i + 2]), 'at', cast(i as bigint)))) end""")
     # Positions of the windows whose neighbour in the sort order has the same hash.
-    starts = F.expr(f"""
+    starts = F.expr("""
         sort_array(transform(filter(keys, (k, j) ->
-            (j > 0 and shiftright(k, bits) = shiftright(keys[greatest(j - 1, 0)], bits)) or
-            (j < size(keys) - 1 and shiftright(k, bits) = shiftright(keys[least(j + 1, size(keys) - 1)], bits))),
-            k -> k & (shiftleft(1L, bits) - 1)))""")
+            (j > 0 and k.hash = keys[greatest(j - 1, 0)].hash) or
+            (j < size(keys) - 1 and k.hash = keys[least(j + 1, size(keys) - 1)].hash)),
+            k -> k.at))""")
     covered = F.expr("aggregate(starts, named_struct('n', 0L, 'end', 0L), (a, s) -> "
                      "named_struct('n', a.n + s + 3 - greatest(a.end, s), 'end', s + 3), a -> a.n)")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")

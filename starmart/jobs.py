@@ -14,6 +14,7 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import quality
 from starmart.plans import approximate, diagnostics, reports, staging, warehouse
@@ -457,20 +458,25 @@ def _arriving(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet*"
 
 
-def _stream_folder(spark: SparkSession, job: str, folder: str) -> str:
-    """Where a stream over ``folder`` keeps its table and progress.
+def _stream_folder(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    """Where a stream over ``table`` in ``folder`` keeps its table and progress.
 
     The place is the same for every run, so a stream that is started again
-    goes on where it stopped.
+    goes on where it stopped.  A table that is one file gets a new place
+    when the file is rewritten, and is read anew; in a folder that files
+    arrive in, files must not be rewritten.
     """
-    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    found = spark.read.format("binaryFile").load(_arriving(folder, table)).select("path", "modificationTime", "length")
+    single = found.where(F.endswith("path", F.lit(f"/{table}.parquet"))).select(F.unix_micros("modificationTime"), "length")
+    version = "".join(f"\n{changed} {length}" for changed, length in single.collect())
+    source = hashlib.sha256((folder.rstrip("/") + version).encode()).hexdigest()[:16]
     return f"{landing.warehouse_root(spark)}/streams/{job}/{source}"
 
 
 def stream_land_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Land arriving clickstream files in a raw table; the table after the
     stream has caught up."""
-    root = _stream_folder(spark, "land_web_events", folder)
+    root = _stream_folder(spark, "land_web_events", folder, "raw_web_events")
     source = _arriving(folder, "raw_web_events")
     run_to_end(web_events.land_web_events(spark, source, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.schema(RAW_WEB_EVENTS).parquet(f"{root}/table")
@@ -478,7 +484,7 @@ def stream_land_web_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fct_web_events(spark: SparkSession, folder: str) -> DataFrame:
     """Build the web-event fact from arriving clickstream files."""
-    root = _stream_folder(spark, "fct_web_events", folder)
+    root = _stream_folder(spark, "fct_web_events", folder, "raw_web_events")
     source = _arriving(folder, "raw_web_events")
     run_to_end(web_events.build_fct_web_events(spark, source, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
@@ -486,7 +492,7 @@ def stream_fct_web_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly event counts per type over arriving clickstream files."""
-    root = _stream_folder(spark, "hourly_event_counts", folder)
+    root = _stream_folder(spark, "hourly_event_counts", folder, "raw_web_events")
     source = _arriving(folder, "raw_web_events")
     run_to_end(web_events.count_events_hourly(spark, source, f"{root}/counts", f"{root}/checkpoint"))
     return web_events.read_hourly_counts(spark, f"{root}/counts")
@@ -495,7 +501,7 @@ def stream_hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_enrich_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich arriving order-line files with the folder's headers and rates."""
     m = _models(spark, folder)
-    root = _stream_folder(spark, "enrich_order_lines", folder)
+    root = _stream_folder(spark, "enrich_order_lines", folder, "raw_order_items")
     query = order_lines.enrich_order_lines(
         spark, _arriving(folder, "raw_order_items"), m.stg_postgres__orders, m.int_fx__daily_rates,
         f"{root}/table", f"{root}/checkpoint",

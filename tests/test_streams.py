@@ -121,3 +121,12 @@ def test_stream_jobs_read_tables_in_place_and_resume(spark, data_root):
     events = spark.read.parquet(f"{folder}/raw_web_events.parquet").count()
     assert jobs.stream_land_web_events(spark, folder).count() == events
     assert jobs.stream_land_web_events(spark, folder).count() == events
+
+
+def test_a_rewritten_file_is_read_anew(spark, scratch, data_root):
+    folder = scratch / "rewritten"
+    folder.mkdir()
+    for size in ("sf0.001", "sf0.01"):
+        source = data_root / size / "raw_web_events.parquet"
+        (folder / source.name).write_bytes(source.read_bytes())
+        assert jobs.stream_land_web_events(spark, str(folder)).count() == spark.read.parquet(str(source)).count()

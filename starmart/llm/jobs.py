@@ -6,10 +6,12 @@ as token ids, to digests that can be compared.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, knn, licenses, packing, quality, repeats, secrets, sections, simhash, urls
+from starmart.llm import bpe, knn, licenses, merkle, packing, quality, repeats, secrets, sections, simhash, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +78,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.pack_documents(table(spark, folder, "documents"), with_ids=False)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the hash trees, and whether a copy with changed texts still proves true.
+
+    In the copy, a fifth of the texts have their capitals in lower case.
+    """
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    proven = merkle.build_manifest(table(spark, folder, "documents"), F.when(changed, lower).otherwise(F.col("text")))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = proven.withColumn("folded_root", merkle.folded(F.col("received_leaf"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

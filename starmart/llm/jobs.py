@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, knn, licenses, merkle, packing, quality, repeats, secrets, sections, simhash, urls
+from starmart.llm import ann, bpe, knn, licenses, merkle, packing, phrases, quality, repeats, secrets, sections, simhash, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +94,13 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest others of every twentieth embedding, found by one-bit codes."""
+    return ann.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -16,6 +16,7 @@ every count covers the whole corpus.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -95,6 +96,15 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def shared_table(docs: DataFrame, reached: np.ndarray) -> Broadcast:
+    """The table for all tasks; it is mostly zeros, so little is sent."""
+    return docs.sparkSession.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
+
+
+def read_table(shared: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(shared.value), np.uint8)
+
+
 def count_active(shard: DataFrame, step: int, reached: Broadcast, shards: int) -> DataFrame:
     """``phrase`` (its hash), ``width``, the step ``since`` which it is counted, and its count ``n`` in a shard.
 
@@ -102,7 +112,7 @@ def count_active(shard: DataFrame, step: int, reached: Broadcast, shards: int) -
     frequent; 0 stands for never.
     """
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.frombuffer(reached.value, np.uint8)
+        table = read_table(reached)
         for _, salt, words in by_language(frames):
             frequent = None
             for width in range(1, LONGEST + 1):
@@ -125,7 +135,7 @@ def count_active(shard: DataFrame, step: int, reached: Broadcast, shards: int) -
 def name_frequent(texts: DataFrame, reached: Broadcast) -> DataFrame:
     """The words of frequent phrases by hash, and in rows without a phrase the number ``n`` of all words."""
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, named = np.frombuffer(reached.value, np.uint8), np.zeros(1 << NAMED_BITS, np.uint64)
+        table, named = read_table(reached), np.zeros(1 << NAMED_BITS, np.uint64)
         columns = {"lang": object, "phrase": object, "hash": "Int64", "n": "int64"}  # a hash never passes through a float
         for lang, salt, words in by_language(frames):
             rows = [(lang, None, None, len(words.hashes) - words.carried)]
@@ -159,13 +169,15 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, shards: int =
     The first result has lang, ``phrase`` (space-joined), ``width`` and its
     count ``a``; the second lang and its number ``n`` of words.
     """
-    context, texts = docs.sparkSession.sparkContext, in_shards(docs, shards)
+    texts = in_shards(docs, shards)
     reached, running, finished = np.zeros(1 << SLOT_BITS, np.uint8), None, []
     step = last = 0
     while step < last + shards:
-        found = count_active(texts.where(F.col("shard") == step % shards), step, context.broadcast(reached.tobytes()), shards)
+        table = shared_table(docs, reached)
+        found = count_active(texts.where(F.col("shard") == step % shards), step, table, shards)
         totals = (found if running is None else found.unionByName(running)).groupBy("phrase")
         totals = stored(totals.agg(F.min("width").alias("width"), F.min("since").alias("since"), F.sum("n").alias("n")))
+        table.destroy()  # the totals are stored
         frequent, ended = totals.where(F.col("n") >= threshold), F.col("since") <= step - shards + 1
         # At most one row for every 64 entries of the table.
         slot = F.shiftrightunsigned("phrase", 64 - SLOT_BITS)
@@ -181,7 +193,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, shards: int =
             last = step if grows and len(new) else last
         finished.append(frequent.where(ended))
         running = totals.where(~ended)
-    named = stored(name_frequent(texts, context.broadcast(reached.tobytes())).groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")))
+    named = stored(name_frequent(texts, shared_table(docs, reached)).groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")))
     counted = reduce(DataFrame.union, finished).select(F.col("phrase").alias("hash"), "width", F.col("n").alias("a"))
     return counted.join(named.select("lang", "phrase", "hash"), "hash").drop("hash"), named.where("phrase is null").select("lang", "n")
 

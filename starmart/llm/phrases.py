@@ -27,7 +27,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.components import stored
 from starmart.llm.text import pieces, raw_text, span_hashes, window_hashes, word_hashes
 
 THRESHOLD = 30
@@ -108,6 +107,7 @@ def read_table(shared: Broadcast) -> np.ndarray:
 def count_active(shard: DataFrame, step: int, reached: Broadcast, shards: int) -> DataFrame:
     """``phrase`` (its hash), ``width``, the step ``since`` which it is counted, and its count ``n`` in a shard.
 
+    A row of width 0 counts all words of a language.
     ``reached`` has for each entry the step from which its phrases count as
     frequent; 0 stands for never.
     """
@@ -115,6 +115,8 @@ def count_active(shard: DataFrame, step: int, reached: Broadcast, shards: int) -
         table = read_table(reached)
         for _, salt, words in by_language(frames):
             frequent = None
+            if step < shards:
+                yield pd.DataFrame({"phrase": [salt.view(np.int64)], "width": np.int32(0), "since": np.int32(0), "n": len(words.hashes) - words.carried})
             for width in range(1, LONGEST + 1):
                 hashes, counts = phrases(words, width, salt)
                 if frequent is None:
@@ -132,13 +134,16 @@ def count_active(shard: DataFrame, step: int, reached: Broadcast, shards: int) -
     return shard.mapInPandas(scan, "phrase long, width int, since int, n long")
 
 
-def name_frequent(texts: DataFrame, reached: Broadcast) -> DataFrame:
-    """The words of frequent phrases by hash, and in rows without a phrase the number ``n`` of all words."""
+def name_phrases(shard: DataFrame, wanted: Broadcast) -> DataFrame:
+    """``lang`` and ``phrase`` by ``hash`` of what occurs in a shard and has an entry in ``wanted``.
+
+    A language itself goes by the hash that marks its phrases, and has no words.
+    """
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, named = read_table(reached), np.zeros(1 << NAMED_BITS, np.uint64)
-        columns = {"lang": object, "phrase": object, "hash": "Int64", "n": "int64"}  # a hash never passes through a float
+        table, named = read_table(wanted), np.zeros(1 << NAMED_BITS, np.uint64)
+        columns = {"lang": object, "phrase": object, "hash": "int64"}
         for lang, salt, words in by_language(frames):
-            rows = [(lang, None, None, len(words.hashes) - words.carried)]
+            rows = [(lang, "", salt.view(np.int64))]
             for width in range(1, LONGEST + 1):
                 hashes, inside = phrases(words, width, salt)
                 place = (hashes & np.uint64(len(named) - 1)).astype(np.int64)
@@ -147,55 +152,72 @@ def name_frequent(texts: DataFrame, reached: Broadcast) -> DataFrame:
                 named[place[at[first]]] = found
                 for hash, i in zip(found.view(np.int64).tolist(), at[first].tolist()):
                     own = zip(words.start[i : i + width].tolist(), words.end[i : i + width].tolist())
-                    rows.append((lang, b" ".join(words.text[a:b] for a, b in own).decode("utf-8", "replace"), hash, 0))
+                    rows.append((lang, b" ".join(words.text[a:b] for a, b in own).decode("utf-8", "replace"), hash))
             yield pd.DataFrame({name: pd.Series(values, dtype=kind) for (name, kind), values in zip(columns.items(), zip(*rows))})
 
-    return texts.mapInPandas(scan, "lang string, phrase string, hash long, n long")
+    return shard.mapInPandas(scan, "lang string, phrase string, hash long")
 
 
-def in_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """``lang`` and ``text`` written to the shared folder, so that a scan reads one ``shard`` only."""
-    spark = docs.sparkSession
-    folder = f"{spark.sparkContext.getCheckpointDir() or spark.conf.get('spark.checkpoint.dir')}/shards-{uuid.uuid4()}"
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")
-    docs.select(lang, raw_text("text").alias("text"), shard).write.partitionBy("shard").parquet(folder)
-    return spark.read.schema("lang string, text binary, shard int").parquet(folder)
+def entries(found: DataFrame) -> np.ndarray:
+    """The entries of the table that the hashes in ``phrase`` fall into.
+
+    They travel as bits: at most one row for every 64 entries of the table.
+    """
+    word, bit = F.shiftrightunsigned("phrase", 70 - SLOT_BITS), F.shiftrightunsigned("phrase", 64 - SLOT_BITS).bitwiseAND(63)
+    rows = found.select(word.alias("word"), bit.cast("int").alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    bits = np.unpackbits(rows["bits"].to_numpy(np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    row, bit = np.nonzero(bits)
+    return rows["word"].to_numpy(np.int64)[row] * 64 + bit
+
 
+def kept(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows, written to a folder that all executors share."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to ``LONGEST`` words that occur ``threshold`` times in a language, and the languages' words.
 
-    The first result has lang, ``phrase`` (space-joined), ``width`` and its
-    count ``a``; the second lang and its number ``n`` of words.
+def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, shards: int = SHARDS) -> DataFrame:
+    """lang, ``phrase`` (space-joined), ``width`` and count ``a`` of phrases that occur ``threshold`` times in a language.
+
+    A row with width 0 and an empty phrase counts all words of the language.
     """
-    texts = in_shards(docs, shards)
+    spark = docs.sparkSession
+    shared = f"{spark.sparkContext.getCheckpointDir() or spark.conf.get('spark.checkpoint.dir')}/phrases-{uuid.uuid4()}"
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
+    shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")
+    docs.select(lang, raw_text("text").alias("text"), shard).write.partitionBy("shard").parquet(f"{shared}/texts")
+    texts = spark.read.schema("lang string, text binary, shard int").parquet(f"{shared}/texts")
+
     reached, running, finished = np.zeros(1 << SLOT_BITS, np.uint8), None, []
     step = last = 0
     while step < last + shards:
         table = shared_table(docs, reached)
         found = count_active(texts.where(F.col("shard") == step % shards), step, table, shards)
         totals = (found if running is None else found.unionByName(running)).groupBy("phrase")
-        totals = stored(totals.agg(F.min("width").alias("width"), F.min("since").alias("since"), F.sum("n").alias("n")))
-        table.destroy()  # the totals are stored
+        totals = totals.agg(F.min("width").alias("width"), F.min("since").alias("since"), F.sum("n").alias("n"))
+        totals = kept(totals, f"{shared}/totals-{step}")
+        table.destroy()
         frequent, ended = totals.where(F.col("n") >= threshold), F.col("since") <= step - shards + 1
-        # At most one row for every 64 entries of the table.
-        slot = F.shiftrightunsigned("phrase", 64 - SLOT_BITS)
-        bits = frequent.groupBy(F.shiftright(slot, 6).alias("word"), (F.col("width") < LONGEST).alias("grows"))
-        bits = bits.agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(phrase, {64 - SLOT_BITS}) & 63 as int)))").alias("bits")).toPandas()
-        step += 1
-        for grows, rows in bits.groupby("grows"):
-            own = np.unpackbits(rows["bits"].to_numpy(np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            row, bit = np.nonzero(own)
-            entries = rows["word"].to_numpy(np.int64)[row] * 64 + bit
-            new = entries[reached[entries] == 0]
-            reached[new] = step
-            last = step if grows and len(new) else last
         finished.append(frequent.where(ended))
         running = totals.where(~ended)
-    named = stored(name_frequent(texts, shared_table(docs, reached)).groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")))
-    counted = reduce(DataFrame.union, finished).select(F.col("phrase").alias("hash"), "width", F.col("n").alias("a"))
-    return counted.join(named.select("lang", "phrase", "hash"), "hash").drop("hash"), named.where("phrase is null").select("lang", "n")
+        step += 1
+        parts = entries(frequent.where(F.col("width").between(1, LONGEST - 1)))
+        new = parts[reached[parts] == 0]
+        reached[new] = step
+        last = step if len(new) else last
+
+    unnamed = kept(reduce(DataFrame.union, finished), f"{shared}/frequent")
+    named = []
+    for shard in range(shards):  # most phrases occur in the first shard, so later ones have few left to name
+        wanted = np.zeros(1 << SLOT_BITS, np.uint8)
+        wanted[entries(unnamed)] = 1
+        table = shared_table(docs, wanted)
+        names = name_phrases(texts.where(F.col("shard") == shard), table).groupBy("hash").agg(F.min("lang").alias("lang"), F.min("phrase").alias("words"))
+        found = kept(unnamed.join(names, F.col("phrase") == F.col("hash"), "left"), f"{shared}/named-{shard}")
+        table.destroy()
+        named.append(found.where("hash is not null").select("lang", F.col("words").alias("phrase"), "width", F.col("n").alias("a")))
+        unnamed = found.where("hash is null").select(*unnamed.columns)
+    return reduce(DataFrame.union, named)
 
 
 def collocations(docs: DataFrame, threshold: int = THRESHOLD, top: int = TOP, shards: int = SHARDS) -> DataFrame:
@@ -209,8 +231,8 @@ def collocations(docs: DataFrame, threshold: int = THRESHOLD, top: int = TOP, sh
     inside one longer phrase are left out.  Documents without a language
     count as ``und``, NULL texts as empty, repeated rows each time.
     """
-    phrases, languages = frequent_phrases(docs, threshold, shards)
-    phrases = stored(phrases)
+    phrases = frequent_phrases(docs, threshold, shards)
+    languages = phrases.where("width = 0").select("lang", F.col("a").alias("n"))
     candidates = phrases.where("width > 1")
     part = lambda name, count: phrases.select("lang", F.col("phrase").alias(name), F.col("a").alias(count))
     cuts = candidates.withColumn("k", F.explode(F.expr("sequence(1, width - 1)")))

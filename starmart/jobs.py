@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import quality
-from starmart.plans import approximate, diagnostics, reports, staging, warehouse
+from starmart.plans import approximate, diagnostics, event_loads, recommendations, reports, staging, warehouse
 from starmart.plans.models import Models
 from starmart.plans.suite import (
     ALL_CHECKS,
@@ -25,6 +25,7 @@ from starmart.plans.suite import (
     INTERMEDIATE_CHECKS,
     MARKETING_MART_CHECKS,
     STAGING_CHECKS,
+    failure_details,
     reconcile_order_totals as _reconcile,
     run_suite,
 )
@@ -390,6 +391,18 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_360(m.dim_customers, m.fct_orders, m.fct_web_events)
 
 
+def campaign_attributed_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per campaign whose link the buyer last followed."""
+    m = _models(spark, folder)
+    return recommendations.campaign_attributed_revenue(m.fct_orders, m.stg_postgres__orders, m.stg_s3__web_events)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products most often ordered with each product."""
+    m = _models(spark, folder)
+    return recommendations.products_bought_together(m.stg_postgres__order_items, m.stg_postgres__orders)
+
+
 # Approximate reports --------------------------------------------------------------
 
 
@@ -428,6 +441,35 @@ def build_warehouse(spark: SparkSession, folder: str, gate: bool = False) -> Dat
     return warehouse.build_warehouse(spark, RawTables.from_parquet(spark, folder), gate=gate)
 
 
+def refresh_warehouse(
+    spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """Land every source, measure its freshness, build and check the warehouse from what landed.
+
+    Both times default to the current UTC time.
+    """
+    current = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return warehouse.refresh_warehouse(spark, RawTables.from_parquet(spark, folder), loaded_at or current, now or current)
+
+
+def check_failure_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the offending values behind every failed check in ``marts.check_failures``; return them."""
+    landing.overwrite_table(failure_details(_models(spark, folder)), "marts", "check_failures")
+    return spark.table("marts.check_failures")
+
+
+def reconcile_orders_to_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lines or revenue differ between the fact and the order database."""
+    m = _models(spark, folder)
+    return diagnostics.reconcile_orders_to_source(m.stg_postgres__order_items, m.fct_orders)
+
+
+def merge_web_event_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the clickstream loads one after another into a stored fact with one row per event id."""
+    root = _stream_folder(spark, "merged_web_events", folder, "raw_web_events")
+    return event_loads.merge_web_event_loads(RawTables.from_parquet(spark, folder).web_events, f"{root}/table")
+
+
 def load_raw_sources(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Land the seven sources into the ``raw`` database; rows per table."""
     return landing.load_raw_sources(spark, RawTables.from_parquet(spark, folder), loaded_at)

@@ -130,7 +130,8 @@ def _child_entry(tag: int, check: Check, needs_values: bool, whole: bool) -> Col
     if check.kind == "accepted_values":
         return _entry(tag, F.when(col.isNotNull() & ~col.isin(*check.values), col), whole=False)
     if check.kind == "expression":
-        return _entry(tag, F.when(~F.coalesce(F.expr(check.predicate), F.lit(True)), F.lit(1)), whole=True)
+        failed = ~F.coalesce(F.expr(check.predicate), F.lit(True))
+        return _entry(tag, F.when(failed, F.coalesce(col.cast("string"), F.lit(""))), whole=False)
     if needs_values:
         return _entry(tag, col, whole)
     return _entry(tag, F.when(col.isNotNull(), F.lit(1)), whole=True)
@@ -142,13 +143,8 @@ def _compares_numbers(models: Mapping[str, DataFrame], check: Check) -> bool:
     return own and (check.kind != "relationships" or _is_whole(models[check.parent], check.parent_column))
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_rows: bool = False) -> DataFrame:
-    """Evaluate ``checks`` over ``models`` (model name -> DataFrame).
-
-    Returns one row per check -- ``model, check_name, column_name,
-    failures, status`` -- with ``status`` 'pass' when failures is 0.  With
-    ``with_rows`` a ``model_rows`` column adds the checked model's row
-    count, read from the same pass.
+def _count_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
+    """Checked values with their counts by ``tag``, and the checks' definitions with their tags.
 
     Each model is scanned once: its checked columns (and derived flags)
     become rows of a small tag and a value; ids travel as numbers.  For a
@@ -190,7 +186,23 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
         .groupBy("tag", "number", "text")
         .agg(F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("has_parent"))
     )
-    is_null = F.col("number").isNull() & F.col("text").isNull()
+    return counts, literal_rows(rows[0].sparkSession, declared, ("model", "check_name", "column_name", "tag", "kind"))
+
+
+def _is_null() -> Column:
+    return F.col("number").isNull() & F.col("text").isNull()
+
+
+def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_rows: bool = False) -> DataFrame:
+    """Evaluate ``checks`` over ``models`` (model name -> DataFrame).
+
+    Returns one row per check -- ``model, check_name, column_name,
+    failures, status`` -- with ``status`` 'pass' when failures is 0.  With
+    ``with_rows`` a ``model_rows`` column adds the checked model's row
+    count, read from the same pass.
+    """
+    counts, definitions = _count_values(models, checks)
+    is_null = _is_null()
     known = ~is_null & (F.col("n") > 0)
     shared = known & (F.col("n") > 1)
     stats = counts.groupBy("tag").agg(
@@ -202,7 +214,6 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
         F.sum(F.when(known & ~F.col("has_parent"), F.col("n"))).alias("orphan_rows"),
         F.sum("n").alias("model_rows"),
     )
-    definitions = literal_rows(rows[0].sparkSession, declared, ("model", "check_name", "column_name", "tag", "kind"))
     failures = F.lit(0).cast("bigint")
     for kind, metrics in _FAILURES.items():
         total = F.coalesce(F.col(metrics[0]), F.lit(0))
@@ -217,6 +228,29 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
     )
 
 
+def offending_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The values behind every failure of ``checks``, from the same single count as :func:`run_checks`.
+
+    Returns ``model, check_name, column_name, value, row_count``: one row per
+    check and value, as text, with the model's rows that hold it; NULL for
+    missing values.
+    """
+    counts, definitions = _count_values(models, checks)
+    known, many = ~_is_null(), F.col("n") > 1
+    offends = (
+        F.when(F.col("kind") == "not_null", ~known)
+        .when(F.col("kind").isin("unique", "unique_rows"), known & many)
+        .when(F.col("kind") == "primary_key", ~known | many)
+        .when(F.col("kind") == "relationships", known & ~F.col("has_parent"))
+        .otherwise(known)
+    )
+    # Few rows define the checks; what no check can object to is gone before they meet.
+    return counts.where(F.col("n") > 0).join(F.broadcast(definitions), "tag").where(offends).select(
+        "model", "check_name", "column_name",
+        F.coalesce(F.col("number").cast("string"), "text").alias("value"), F.col("n").cast("bigint").alias("row_count"),
+    )
+
+
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is NULL."""
     return df.where(F.col(column).isNull())

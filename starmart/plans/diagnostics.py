@@ -260,3 +260,25 @@ def quarantined_web_events(raw_events: DataFrame) -> DataFrame:
     return raw_events.where(
         F.col("event_timestamp").isNotNull() & parse_event_time("event_timestamp").isNull()
     ).select("event_id", "session_id", "customer_id", "event_type", "page_url", "event_timestamp", "_loaded_at")
+
+
+def reconcile_orders_to_source(order_items: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Orders whose lines or revenue in the order fact differ from the order database's own lines.
+
+    Both totals are worked out apart: ``source_*`` from the raw lines alone,
+    ``fact_*`` from the finished fact, 0 where it lacks the order.  Lines
+    without a header show as lost, lines multiplied on the way as surplus.
+    """
+    money = "decimal(28,2)"
+    source = order_items.groupBy("order_id").agg(
+        _count().alias("source_lines"),
+        F.sum(F.col("quantity") * F.col("unit_price_usd")).cast(money).alias("source_amount_usd"),
+    )
+    fact = fct_orders.select(
+        "order_id", F.col("num_line_items").alias("fact_lines"), F.col("gross_amount_usd").cast(money).alias("fact_amount_usd")
+    )
+    numbers = [F.coalesce(c, F.lit(0).cast(t)).alias(c) for c, t in (
+        ("source_lines", "bigint"), ("fact_lines", "bigint"), ("source_amount_usd", money), ("fact_amount_usd", money))]
+    both = source.join(fact, "order_id", "full").select("order_id", *numbers)
+    difference = (F.col("fact_amount_usd") - F.col("source_amount_usd")).cast(money)
+    return both.withColumn("difference_usd", difference).where((F.col("source_lines") != F.col("fact_lines")) | (difference != 0))

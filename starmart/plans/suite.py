@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.config import ORDER_STATUSES
-from starmart.operators.quality import Check, reconcile_totals, run_checks
+from starmart.operators.quality import Check, offending_values, reconcile_totals, run_checks
 
 
 def _unique_not_null(model: str, column: str) -> list[Check]:
@@ -128,3 +128,20 @@ def run_suite(
             extra = extra.withColumn("model_rows", F.lit(None).cast("bigint"))
         result = result.unionByName(extra)
     return result
+
+
+def failure_details(models: Mapping[str, DataFrame], checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
+    """The offending values behind every failed check, the order-total reconciliation included.
+
+    ``model, check_name, column_name, value, row_count``, as
+    :func:`~starmart.operators.quality.offending_values` gives them; an order
+    whose total doesn't match its lines is named by its ``order_id``.
+    """
+    unmatched = reconcile_order_totals(models["fct_orders"], models["fct_order_items"]).select(
+        F.lit(RECONCILE_MODEL).alias("model"),
+        F.lit(RECONCILE_CHECK).alias("check_name"),
+        F.lit(RECONCILE_COLUMN).alias("column_name"),
+        F.col("order_id").cast("string").alias("value"),
+        F.lit(1).cast("bigint").alias("row_count"),
+    )
+    return offending_values(models, checks).unionByName(unmatched)

@@ -3,8 +3,9 @@
 Staging and intermediate models are exposed as session views; marts are
 stored as replaced Parquet tables in a ``marts`` catalog database and read
 back from storage by the checks.  The enriched order lines feed two facts
-and several checks, so they are persisted for the duration of the build
-and released afterwards.
+and several checks, so they are stored once, bucketed on the order id: what
+groups or joins them by order needs no shuffle, and nothing is lost with an
+executor.
 """
 
 from __future__ import annotations
@@ -12,17 +13,17 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.config import CALENDAR_END, CALENDAR_START
 from starmart.operators.concurrent import run_all
+from starmart.operators.quality import source_freshness
 from starmart.operators.relational import literal_rows
 from starmart.plans.models import LINEAGE, Models
 from starmart.plans.staging import unreadable_event_times
 from starmart.plans.suite import ALL_CHECKS, RECONCILE_MODEL, checks_for, run_suite
-from starmart.sources.landing import layer_database, overwrite_table
+from starmart.sources.landing import LOADED_AT_COLUMN, layer_database, load_raw_sources, overwrite_table
 from starmart.sources.raw import RawTables
 
 log = logging.getLogger(__name__)
@@ -31,10 +32,17 @@ REPORT_SCHEMA = (
     "model string, layer string, materialized string, status string, row_count bigint, failed_checks int"
 )
 
-# Models persisted while the build runs because several steps read them.
+# Views that several steps of the build read: stored too, in a database of their own.
 SHARED_MODELS = ("int_order_items__enriched",)
 
 
+def _stored_view(df: DataFrame, marts_database: str, name: str) -> DataFrame:
+    """The rows of an order-line view, stored in buckets of the order id."""
+    spark, database = df.sparkSession, f"{marts_database}_shared"
+    overwrite_table(df, database, name, bucket_by=("order_id", int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return spark.table(f"`{database}`.`{name}`")
+
+
 def _failed_by_model(results: DataFrame) -> dict[str, int]:
     """Checks with failures per model (a few dozen rows, collected)."""
     rows = results.where(F.col("failures") > 0).groupBy("model").count().collect()
@@ -83,37 +91,31 @@ def _build_all(
     models = Models(spark, raw, start, end)
     views = [n for n, (layer, _) in LINEAGE.items() if layer != "marts"]
     marts = [n for n, (layer, _) in LINEAGE.items() if layer == "marts"]
-    persisted: list[DataFrame] = []
-    try:
-        for name in views:
-            df = models.model(name)
-            if name in SHARED_MODELS:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-                persisted.append(df)
-                models = models.with_overrides({name: df})
-            df.createOrReplaceTempView(name)
-        frames = {name: models.model(name) for name in marts}
-        written = run_all(
-            {name: (lambda name=name: overwrite_table(frames[name], marts_database, name)) for name in marts}
-        )
-        models = models.with_overrides({name: spark.table(f"`{marts_database}`.`{name}`") for name in marts})
-        # One pass over every model gives both the check results and the
-        # views' row counts (a few dozen rows, collected).
-        results = run_suite(models, ALL_CHECKS, reconcile=True, with_rows=True).collect()
-        failed: dict[str, int] = {}
-        counts: dict[str, int] = {}
-        for r in results:
-            failed[r.model] = failed.get(r.model, 0) + (1 if r.failures > 0 else 0)
-            if r.model_rows is not None:
-                counts[r.model] = max(counts.get(r.model, 0), r.model_rows)
-        report = {
-            name: (name, layer, "table" if layer == "marts" else "view", "built", {**counts, **written}[name], 0)
-            for name, (layer, _) in LINEAGE.items()
-        }
-        return _report(spark, report, failed)
-    finally:
-        for df in persisted:
-            df.unpersist()
+    for name in views:
+        df = models.model(name)
+        if name in SHARED_MODELS:
+            df = _stored_view(df, marts_database, name)
+            models = models.with_overrides({name: df})
+        df.createOrReplaceTempView(name)
+    frames = {name: models.model(name) for name in marts}
+    written = run_all(
+        {name: (lambda name=name: overwrite_table(frames[name], marts_database, name)) for name in marts}
+    )
+    models = models.with_overrides({name: spark.table(f"`{marts_database}`.`{name}`") for name in marts})
+    # One pass over every model gives both the check results and the
+    # views' row counts (a few dozen rows, collected).
+    results = run_suite(models, ALL_CHECKS, reconcile=True, with_rows=True).collect()
+    failed: dict[str, int] = {}
+    counts: dict[str, int] = {}
+    for r in results:
+        failed[r.model] = failed.get(r.model, 0) + (1 if r.failures > 0 else 0)
+        if r.model_rows is not None:
+            counts[r.model] = max(counts.get(r.model, 0), r.model_rows)
+    report = {
+        name: (name, layer, "table" if layer == "marts" else "view", "built", {**counts, **written}[name], 0)
+        for name, (layer, _) in LINEAGE.items()
+    }
+    return _report(spark, report, failed)
 
 
 def _build_gated(
@@ -124,28 +126,46 @@ def _build_gated(
     models = Models(spark, raw, start, end)
     report: dict[str, tuple] = {}
     failed: dict[str, int] = {}
-    persisted: list[DataFrame] = []
-    try:
-        for name, (layer, upstream) in LINEAGE.items():
-            materialized = "table" if layer == "marts" else "view"
-            if any(report[u][3] == "skipped" or failed.get(u, 0) > 0 for u in upstream):
-                report[name] = (name, layer, materialized, "skipped", None, None)
-                continue
-            df = models.model(name)
-            if layer == "marts":
-                rows = overwrite_table(df, marts_database, name)
-                models = models.with_overrides({name: spark.table(f"`{marts_database}`.`{name}`")})
-            else:
-                if name in SHARED_MODELS:
-                    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-                    persisted.append(df)
-                    models = models.with_overrides({name: df})
-                df.createOrReplaceTempView(name)
-                rows = df.count()
-            report[name] = (name, layer, materialized, "built", rows, 0)
-            own = run_suite(models, checks_for([name]), reconcile=name == RECONCILE_MODEL)
-            failed.update(_failed_by_model(own))
-        return _report(spark, report, failed)
-    finally:
-        for df in persisted:
-            df.unpersist()
+    for name, (layer, upstream) in LINEAGE.items():
+        materialized = "table" if layer == "marts" else "view"
+        if any(report[u][3] == "skipped" or failed.get(u, 0) > 0 for u in upstream):
+            report[name] = (name, layer, materialized, "skipped", None, None)
+            continue
+        df = models.model(name)
+        if layer == "marts":
+            rows = overwrite_table(df, marts_database, name)
+            models = models.with_overrides({name: spark.table(f"`{marts_database}`.`{name}`")})
+        else:
+            if name in SHARED_MODELS:
+                df = _stored_view(df, marts_database, name)
+                models = models.with_overrides({name: df})
+            df.createOrReplaceTempView(name)
+            rows = df.count()
+        report[name] = (name, layer, materialized, "built", rows, 0)
+        own = run_suite(models, checks_for([name]), reconcile=name == RECONCILE_MODEL)
+        failed.update(_failed_by_model(own))
+    return _report(spark, report, failed)
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    sources: RawTables,
+    loaded_at: dt.datetime,
+    now: dt.datetime,
+    raw_database: str = "raw",
+    marts_database: str = "marts",
+) -> DataFrame:
+    """Land every source, then build and check the warehouse from what landed.
+
+    Returns ``stage, name, row_count, status``: a row for each landed table,
+    with its freshness at ``now``, and one for each model, 'fail' if any of
+    its checks fails.  Neither a stale table nor a failed check stops
+    anything.  A rerun replaces every table.
+    """
+    landed = {r.table_name: r.row_count for r in load_raw_sources(spark, sources, loaded_at, raw_database).collect()}
+    tables = {name: spark.table(f"`{raw_database}`.`{name}`") for name in landed}
+    fresh = {r.source_table: r.status for r in source_freshness(tables, now, LOADED_AT_COLUMN).collect()}
+    built = build_warehouse(spark, RawTables.from_landed(spark, raw_database), marts_database=marts_database).collect()
+    report = [("landed", name, rows, fresh[name]) for name, rows in landed.items()]
+    report += [("built", r.model, r.row_count, "fail" if r.failed_checks else "pass") for r in built]
+    return literal_rows(spark, report, ("stage", "name", "row_count", "status"), ("string", "string", "bigint", "string"))

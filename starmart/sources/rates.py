@@ -18,7 +18,7 @@ to the driver, and the work is spread over however many documents land.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.config import BASE_CURRENCY, FALLBACK_RATE_DATE, FALLBACK_RATES
@@ -46,12 +46,20 @@ def read_rate_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _is_rate(value: Column) -> Column:
+    """Whether a JSON value is a number or null."""
+    return value.isNull() | F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT|VOID)")
+
+
 def _parsed(payloads: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed document parts and a validity flag to each payload."""
     # As the only element of a list, so that text after the document makes it invalid.
     listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{_OBJECT}>")
     doc = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
-    rates_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(body)), "$.rates", "variant"))
+    typed = F.try_parse_json(F.col(body))
+    rates_kind = F.schema_of_variant(F.try_variant_get(typed, "$.rates", "variant"))
+    # Text that only looks like a number or an object is told apart by its type.
+    typed_days = F.try_variant_get(typed, "$.rates", "map<string,map<string,variant>>")
     rates_text = doc["rates"]
     by_day = F.from_json(rates_text, _OBJECT)
     quotes = F.transform_values(by_day, lambda _day, text: F.from_json(text, _QUOTES))
@@ -66,7 +74,7 @@ def _parsed(payloads: DataFrame, body: str = "body") -> DataFrame:
             .when(F.col("_rates_text").isNull(), F.lit(None))
             .when(F.col("_by_day").isNull() | ~F.col("_rates_kind").startswith("OBJECT"), F.lit("rates is not an object"))
             .when(
-                ~F.forall(F.map_values("_by_day"), lambda q: q.isNotNull() & ~F.exists(F.map_values(q), F.isnan)),
+                ~F.coalesce(F.forall(F.map_values(typed_days), lambda day: day.isNotNull() & F.forall(F.map_values(day), _is_rate)), F.lit(False)),
                 F.lit("a rates entry is not a currency-to-number object"),
             ),
         )

@@ -132,3 +132,19 @@ def test_freshness_thresholds(spark):
         "two_days_and_a_second": (172801, "error"),
         "empty": (None, "error"),
     }
+
+
+def test_failure_details_add_up_to_the_failures(spark, data_root):
+    from starmart import jobs
+
+    folder = str(data_root / "odd")
+    details = jobs.check_failure_details(spark, folder)
+    by_rows = {"not_null", "relationships", "expression"}
+    sums: dict = {}
+    for r in details.collect():
+        key = (r.model, r.check_name, r.column_name)
+        assert (r.value is None) == (r.check_name == "not_null") and r.row_count > 0
+        sums[key] = sums.get(key, 0) + (r.row_count if r.check_name in by_rows else 1)
+    failed = {(r.model, r.check_name, r.column_name): r.failures for r in jobs.run_check_suite(spark, folder).collect() if r.failures}
+    assert failed and sums == failed
+    assert details.groupBy(*details.columns[:4]).count().where("count > 1").count() == 0

@@ -45,9 +45,13 @@ def test_wrong_shapes_are_rejected_and_yield_nothing(spark):
             '{"base": "USD", "rates": {}}',
             '{"base": "USD"}',
             '{"rates": {"2025-01-02": {"EUR": 0.9}}}',
+            '{"rates": {"2025-01-02": {"EUR": "Infinity"}}}',
+            '{"rates": {"2025-01-02": "{\\"EUR\\": 0.9}"}}',
+            '{"rates": {"2025-01-02": {"EUR": "0.9"}}}',
+            '{"rates": {"2025-01-02": {"EUR": true}}}',
         ],
     )
-    assert sorted(r.payload_id for r in rejected_rate_payloads(docs).collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.payload_id for r in rejected_rate_payloads(docs).collect()) == [1, 2, 3, 4, 5, 9, 10, 11, 12]
     assert [tuple(r) for r in flatten_rate_payloads(docs).collect()] == [("2025-01-02", "USD", "EUR", 0.9)]
 
 

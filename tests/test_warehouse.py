@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from starmart.plans.warehouse import build_warehouse
+import datetime as dt
+from collections import Counter
+
+from starmart.plans.warehouse import build_warehouse, refresh_warehouse
 from tests.golden import golden_raw
 
 
@@ -28,3 +31,16 @@ def test_gate_skips_dependants_of_failed_models(spark):
     assert report["fct_orders"].row_count is None and report["fct_orders"].failed_checks is None
     assert report["stg_postgres__order_items"].failed_checks == 1
     assert report["dim_customers"].status == "built"
+
+
+def test_refresh_lands_measures_builds_and_repeats(spark):
+    run = lambda: refresh_warehouse(
+        spark, golden_raw(spark), dt.datetime(2026, 1, 3, 6), dt.datetime(2026, 1, 4, 12), "raw_refresh", "marts_refresh"
+    ).collect()
+    report = {(r.stage, r.name): (r.row_count, r.status) for r in run()}
+    assert len(report) == 24
+    assert report["landed", "orders"] == (6, "warn") and report["landed", "web_events"] == (0, "error")
+    assert report["built", "fct_orders"][0] == 5 and report["built", "dim_customers"] == (2, "pass") and report["built", "fct_order_items"][1] == "fail"
+    tables = {name: Counter(map(tuple, spark.table(f"marts_refresh.{name}").collect())) for name in ("fct_orders", "dim_customers")}
+    assert {(r.stage, r.name): (r.row_count, r.status) for r in run()} == report
+    assert tables == {name: Counter(map(tuple, spark.table(f"marts_refresh.{name}").collect())) for name in tables}

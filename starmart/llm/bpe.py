@@ -10,6 +10,7 @@ its longest fragment at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -28,6 +29,9 @@ from starmart.llm.text import raw_text
 
 #: How byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of this many blanks are cut out by rule: the search for pieces can't go back over very long ones.
+LONG_BLANKS = 1_000
+BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANKS)
 MEMO = 400_000
 LONGEST_REMEMBERED = 64
 #: Rows of one output batch hold about this many token ids.
@@ -105,7 +109,18 @@ class Codec:
         return self._merge(fragment)
 
     def _merge(self, fragment: bytes) -> bytes:
-        return self.id_of_rank[self.bpe.encode_ordinary(fragment.decode("utf-8", "replace"))].tobytes() if fragment else b""
+        if not fragment:
+            return b""
+        text = fragment.decode("utf-8", "replace")
+        if len(text) < LONG_BLANKS:
+            return self.id_of_rank[self.bpe.encode_ordinary(text)].tobytes()
+        found, at = [], 0
+        for blanks in BLANKS.finditer(text):
+            # The last blank goes with what follows; all others are one piece, which needs no search for pieces.
+            end = blanks.end() if blanks.end() == len(text) else blanks.end() - 1
+            found += self.bpe.encode_ordinary(text[at : blanks.start()]) + self.bpe._encode_single_piece(text[blanks.start() : end])
+            at = end
+        return self.id_of_rank[found + self.bpe.encode_ordinary(text[at:])].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -152,3 +167,27 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
             yield ids.map(lambda one: tokens.decode(one).decode())
 
     return encoded.withColumn("text", decode("ids"))
+
+
+def check_round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """doc_id, ``n_tokens``, and digests of the ids and of the text that they decode to, per document.
+
+    Encoding, decoding and hashing are one step, so neither ids nor decoded
+    texts leave the task that makes them.  ``ids_sha256`` is of the decimal
+    ids joined by commas.
+    """
+    shared = shared_definition(docs.sparkSession, path)
+
+    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens = codec(shared.value)
+        for frame in frames:
+            rows = []
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids = tokens.encode(text)
+                written = hashlib.sha256(",".join(map(str, ids.tolist())).encode())
+                rows.append((doc_id, len(ids), written.hexdigest(), hashlib.sha256(tokens.decode(ids)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    texts = docs.select(F.col("doc_id").cast("string"), raw_text("text").alias("text"))
+    checked = texts.mapInPandas(check, "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return checked.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -52,12 +52,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    decoded = bpe.decode_documents(bpe.encode_documents(table(spark, folder, "documents")))
-    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    return bpe.check_round_trip(table(spark, folder, "documents"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Quality rules for documents and for the hosts that they come from.
 
-Each document is measured and judged by itself.  Failures are then counted
-per host and the rates shrunk towards the corpus with a beta prior fitted to
-all hosts, so that a host with few documents isn't condemned for one of
-them.  A host whose shrunk rate is very high loses its other documents too.
+Each document is measured and judged by itself.  Failures of each rule are
+then counted per host and the rates shrunk towards the corpus with a beta
+prior fitted to all hosts, so that a host with few documents isn't condemned
+for one of them.  A host that very often breaks a rule loses its other
+documents too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import stored
@@ -16,6 +17,8 @@ from starmart.llm.text import SPACE, SPACES
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
+#: Rules that a document can break by itself: too few words, and too many repeated ones.
+RULES = 2
 #: A host is rejected if this share of its documents is expected to fail.
 MAX_HOST_RATE = 0.9
 #: Documents that the prior counts for at most, so that alike hosts keep their own evidence.
@@ -62,23 +65,34 @@ def measured(docs: DataFrame) -> DataFrame:
     return counted.select("row", measures.alias("measures"))
 
 
+def broken_rules(measures: str = "measures") -> Column:
+    """Whether a document breaks each rule, in a fixed order."""
+    n_words, repeated = F.col(f"{measures}.n_words"), F.col(f"{measures}.n_repeat_words")
+    return F.array(n_words < MIN_WORDS, repeated > MAX_REPEATED_SHARE * n_words)
+
+
 def rejected_hosts(failures: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """The ``host`` names whose shrunk failure rate is above ``max_rate``.
+    """The ``host`` names whose shrunk failure rate is above ``max_rate`` for any rule.
 
-    ``failures`` has ``host`` and ``failed`` per document.  The prior's mean
-    is the corpus rate and its weight follows from how much the hosts'
-    rates differ.  Documents without a host belong to no host.
+    ``failures`` has ``host`` and ``broken``, a flag for each rule, per
+    document.  A rule's prior has the corpus rate as its mean.  Its weight
+    follows from how much more the hosts' rates differ than they would by
+    chance, hosts counting by their documents; where they don't, the weight
+    is the greatest.  Documents without a host belong to no host.
     """
-    hosts = failures.where("host is not null").groupBy("host").agg(
-        F.count("*").alias("n"), F.count_if("failed").alias("bad")
-    )
-    spread = F.avg(F.pow(F.col("bad") / F.col("n"), F.lit(2))) - F.pow(F.avg(F.col("bad") / F.col("n")), F.lit(2))
-    corpus = hosts.agg((F.sum("bad") / F.sum("n")).alias("mean"), spread.alias("spread"))
-    noise = F.col("mean") * (1 - F.col("mean"))
-    weight = F.least(F.lit(MAX_PRIOR), F.greatest(F.lit(1.0), F.try_divide(noise, F.greatest("spread", F.lit(1e-9))) - 1))
-    prior = corpus.select("mean", weight.alias("weight"))
+    counts = [F.count_if(F.get("broken", F.lit(rule))) for rule in range(RULES)]
+    hosts = failures.where("host is not null").groupBy("host").agg(F.count("*").alias("n"), F.array(*counts).alias("bad"))
+    hosts = hosts.select("host", "n", F.posexplode("bad").alias("rule", "bad"))
+    corpus = hosts.groupBy("rule").agg(
+        F.count("*").alias("hosts"), F.sum(F.col("n").cast("double")).alias("docs"), F.sum(F.col("bad").cast("double")).alias("all_bad"),
+        F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("squares"), F.sum(F.col("n") * F.col("n").cast("double")).alias("sizes"),
+    ).withColumn("mean", F.col("all_bad") / F.col("docs"))
+    chance = F.col("mean") * (1 - F.col("mean"))
+    excess = F.col("squares") - F.col("docs") * F.col("mean") * F.col("mean") - (F.col("hosts") - 1) * chance
+    spread = F.greatest(F.try_divide(excess, F.col("docs") - F.col("sizes") / F.col("docs")), F.lit(1e-9))
+    prior = corpus.select("rule", "mean", F.least(F.lit(MAX_PRIOR), F.greatest(F.lit(1.0), chance / spread - 1)).alias("weight"))
     rate = (F.col("bad") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))
-    return hosts.join(F.broadcast(prior)).where(rate > max_rate).select("host")  # the prior is one row
+    return hosts.join(F.broadcast(prior), "rule").where(rate > max_rate).select("host").distinct()  # one prior per rule
 
 
 def in_parts(hosts: DataFrame) -> DataFrame:
@@ -89,7 +103,7 @@ def in_parts(hosts: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame) -> DataFrame:
     """doc_id, the measures and ``kept`` for every document."""
     judged = stored(measured(docs.select("doc_id", "text", "source")).select("row.doc_id", "row.source", "measures"))
-    hosts = rejected_hosts(judged.select(F.col("source").alias("host"), F.col("measures.base_failed").alias("failed")))
+    hosts = rejected_hosts(judged.select(F.col("source").alias("host"), broken_rules().alias("broken")))
     verdict = ~F.col("measures.base_failed") & F.col("host").isNull()
     dealt, hosts = judged.withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(HOST_PARTS))), in_parts(hosts)
     own_host = (dealt["source"] == hosts["host"]) & (dealt["part"] == hosts["host_part"])
@@ -102,7 +116,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     Texts are measured once for the hosts and once for the choice, which
     costs less than moving them.
     """
-    failures = measured(docs).select(F.col("row.source").alias("host"), F.col("measures.base_failed").alias("failed"))
+    failures = measured(docs).select(F.col("row.source").alias("host"), broken_rules().alias("broken"))
     # A condition on the row number can't move below the measures, which would work them out twice.
     numbered = measured(docs).withColumn("number", F.monotonically_increasing_id())
     good = numbered.where("number >= 0 and not measures.base_failed")

@@ -3,8 +3,9 @@
 Three patterns find assigned passwords and keys, cloud access ids and long
 hexadecimal strings.  Other long strings are put to a battery of randomness
 tests in the alphabet of their likely encoding: even use of the alphabet
-(chi-squared), runs above and below its middle, and correlation of
-neighbours.  Ordinary identifiers fail them; the level at which a string is
+(chi-squared), runs above and below its middle, correlation of neighbours,
+runs of one kind of character, and the share of vowels.  Ordinary
+identifiers, which are made of words, fail them; the level at which a string is
 dismissed as ordinary is set for each length class by the Benjamini-Hochberg
 rule, so that few of the dismissed strings are truly random, however many
 strings the corpus holds.
@@ -12,6 +13,8 @@ strings the corpus holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,11 +81,40 @@ def alphabet(value: Column) -> Column:
     return F.coalesce(*plain, F.when(F.regexp_like(value, F.lit("^(?=.*[0-9])(?=.*[A-Za-z])(?=.*[+/_-])")), marked))
 
 
-def randomness(places: Column, size: Column) -> Column:
+def by_alphabet(letters: Column, number: Callable[[str], float]) -> Column:
+    """A number that depends on the alphabet only."""
+    known = dict.fromkeys([*ALPHABETS, BASE64, URL_SAFE])
+    return F.coalesce(*(F.when(letters == a, F.lit(number(a))) for a in known))
+
+
+def kind_shares(letters: str) -> list[float]:
+    """The shares of lower-case letters, capitals, digits and marks in an alphabet."""
+    kinds = [str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()]
+    return [sum(map(kind, letters)) / len(letters) for kind in kinds]
+
+
+def word_likeness(value: Column, letters: Column) -> tuple[Column, Column]:
+    """How far a string is from random ones in the way of words, in standard errors.
+
+    First, how many fewer changes there are between small letters, capitals,
+    digits and marks; second, how many more of its letters are vowels.
+    """
+    power = lambda alphabet, k: sum(share**k for share in kind_shares(alphabet))
+    changes = by_alphabet(letters, lambda a: 1 - power(a, 2))
+    spread = by_alphabet(letters, lambda a: power(a, 2) * (1 - power(a, 2)) + 2 * (power(a, 3) - power(a, 2) ** 2))
+    n = F.length(value) - 1
+    runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[+/_-]+")) - 1
+    vowels = by_alphabet(letters, lambda a: sum(c in "aeiouAEIOU" for c in a) / sum(map(str.isalpha, a)))
+    held, own = F.regexp_count(value, F.lit("[A-Za-z]")), F.regexp_count(value, F.lit("[aeiouAEIOU]"))
+    return (n * changes - runs) / F.sqrt(n * spread), (own - held * vowels) / F.sqrt(F.greatest(held, F.lit(1)) * vowels * (1 - vowels))
+
+
+def randomness(places: Column, size: Column, likeness: Column) -> Column:
     """Probability that letters drawn evenly from an alphabet of ``size`` look this uneven.
 
-    ``places`` are the letters' places in the alphabet, from 0.  Fisher's
-    method joins the three tests.
+    ``places`` are the letters' places in the alphabet, from 0, and
+    ``likeness`` the two results of :func:`word_likeness`.  Fisher's method
+    joins the five tests.
     """
     n = F.size(places)
     squares = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0.0), lambda total, letter: total + F.pow(
@@ -98,8 +130,10 @@ def randomness(places: Column, size: Column) -> Column:
     tested = F.transform(F.array(walked), lambda w: F.struct(
         ((w["turns"] - (n - 1) / 2) / F.sqrt((n - 1) / 4)).alias("runs"),
         (w["sum"] / (F.sqrt(n - 1) * (size * size - 1) / 12)).alias("serial")))
-    p = F.transform(tested, lambda z: uneven * 4 * upper_tail(F.abs(z["runs"])) * upper_tail(F.abs(z["serial"])))
-    return F.get(F.transform(F.transform(p, lambda p: -F.ln(F.greatest(p, F.lit(1e-300)))), lambda x: F.exp(-x) * (1 + x + x * x / 2)), F.lit(0))
+    wordy = upper_tail(likeness["runs"]) * upper_tail(likeness["vowels"])
+    p = F.transform(tested, lambda z: uneven * 4 * upper_tail(F.abs(z["runs"])) * upper_tail(F.abs(z["serial"])) * wordy)
+    joined = lambda x: F.exp(-x) * (1 + x * (1 + x / 2 * (1 + x / 3 * (1 + x / 4))))
+    return F.get(F.transform(F.transform(p, lambda p: -F.ln(F.greatest(p, F.lit(1e-300)))), joined), F.lit(0))
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -118,11 +152,12 @@ def scanned(docs: DataFrame) -> DataFrame:
     placed = F.transform(F.filter("coded", lambda c: c["letters"].isNotNull()), lambda c: F.struct(
         c["span"].alias("span"), F.length(c["letters"]).alias("size"),
         F.filter(F.transform(
-            F.sequence(F.lit(1), F.length(c["value"])), lambda i: F.position(F.substring(c["value"], i, F.lit(1)), c["letters"]) - 1
+            F.filter(F.split(c["value"], ""), lambda letter: letter != ""), lambda letter: F.position(letter, c["letters"]) - 1
         ), lambda p: p >= 0).alias("places"),
+        F.struct(*(z.alias(name) for name, z in zip(("runs", "vowels"), word_likeness(c["value"], c["letters"])))).alias("likeness"),
     ))
     tried = F.transform("placed", lambda c: F.struct(
-        c["span"].alias("span"), length_class(F.size(c["places"])).alias("size"), randomness(c["places"], c["size"]).alias("p")))
+        c["span"].alias("span"), length_class(F.size(c["places"])).alias("size"), randomness(c["places"], c["size"], c["likeness"]).alias("p")))
     staged = found.withColumn("values", values).withColumn("coded", coded).withColumn("placed", placed)
     return staged.select("row", "base", tried.alias("tried"))
 

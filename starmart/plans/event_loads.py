@@ -9,7 +9,6 @@ merges, so after a stop at any point the same merge can simply run again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,15 +29,19 @@ def keyed_events(raw: DataFrame, loaded_at: str | None) -> DataFrame:
     return fct_web_events(stg_s3__web_events(load)).withColumn("_loaded_at", F.lit(loaded_at).cast("string"))
 
 
+def placed(schema: StructType) -> StructType:
+    """The fact's columns and where a row is stored."""
+    return StructType([*schema.fields]).add("block", "long").add("version", "integer")
+
+
+def create_fact(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Make sure that the fact's folder exists; a stored fact stays as it is."""
+    spark.createDataFrame([], placed(schema)).write.mode("append").partitionBy("block", "version").parquet(folder)
+
+
 def current_events(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The stored fact with its ``block`` and ``version``; empty before the first merge."""
-    placed = StructType(schema.fields).add("block", "long").add("version", "integer")
-    try:
-        stored = spark.read.schema(placed).parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], placed)
+    """The stored fact with its ``block`` and ``version``."""
+    stored = spark.read.schema(placed(schema)).parquet(folder)
     # One row per block.  With a condition on it, Spark passes over the files of older versions.
     latest = stored.groupBy("block").agg(F.max("version").alias("version")).where("version > 0")
     return stored.join(broadcast_if_small(latest), ["block", "version"], "left_semi")
@@ -47,6 +50,7 @@ def current_events(spark: SparkSession, folder: str, schema: StructType) -> Data
 def merge_events(folder: str, load: DataFrame) -> None:
     """Add the new ids of ``load`` to the stored fact and replace rows that it sends again."""
     spark, names = load.sparkSession, load.columns
+    create_fact(spark, folder, load.schema)
     stored = current_events(spark, folder, load.schema)
     version = (stored.agg(F.max("version")).first()[0] or 0) + 1
     block = F.floor(F.col("event_id") / F.lit(BLOCK)).cast("bigint")
@@ -68,4 +72,5 @@ def merge_web_event_loads(raw: DataFrame, folder: str) -> DataFrame:
     for loaded_at in loads:
         merge_events(folder, keyed_events(raw, loaded_at))
     schema = keyed_events(raw, None).schema
+    create_fact(raw.sparkSession, folder, schema)
     return current_events(raw.sparkSession, folder, schema).select(*schema.names)

@@ -16,8 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import quality
-from starmart.plans import approximate, diagnostics, event_loads, recommendations, reports, staging, warehouse
+from starmart.operators import profile, quality
+from starmart.plans import approximate, diagnostics, event_loads, products, recommendations, reports, segments, staging, warehouse
 from starmart.plans.models import Models
 from starmart.plans.suite import (
     ALL_CHECKS,
@@ -403,6 +403,35 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return recommendations.products_bought_together(m.stg_postgres__order_items, m.stg_postgres__orders)
 
 
+def product_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions that saw each product and put it in the cart, beside its sales."""
+    m = _models(spark, folder)
+    return products.product_conversion(m.stg_postgres__products, m.stg_s3__web_events, m.stg_postgres__orders, m.stg_postgres__order_items)
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers put in the cart but have not ordered since, for reminder mails."""
+    m = _models(spark, folder)
+    return products.abandoned_carts(
+        m.stg_s3__web_events, m.stg_postgres__orders, m.stg_postgres__order_items, m.dim_customers, m.dim_products
+    )
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every buyer by how recently, how often and for how much they ordered."""
+    return segments.customer_segments(_models(spark, folder).fct_orders)
+
+
+def forecast_product_demand(spark: SparkSession, folder: str, forecast_from: dt.date | None = None) -> DataFrame:
+    """Units of every product expected in the four weeks from ``forecast_from`` (default: next Monday)."""
+    today = dt.date.today()
+    m = _models(spark, folder)
+    return products.forecast_product_demand(
+        m.stg_postgres__products, m.stg_postgres__orders, m.stg_postgres__order_items,
+        forecast_from or today + dt.timedelta(days=7 - today.weekday()),
+    )
+
+
 # Approximate reports --------------------------------------------------------------
 
 
@@ -436,6 +465,11 @@ def source_freshness(spark: SparkSession, folder: str, now: dt.datetime | None =
     return quality.source_freshness(RawTables.from_parquet(spark, folder).by_name(), at)
 
 
+def profile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """What every column of every raw table holds: NULLs, distinct, least, greatest and most frequent values."""
+    return profile.profile_tables(RawTables.from_parquet(spark, folder).by_name())
+
+
 def build_warehouse(spark: SparkSession, folder: str, gate: bool = False) -> DataFrame:
     """Build and store the whole warehouse, run the checks, report per model."""
     return warehouse.build_warehouse(spark, RawTables.from_parquet(spark, folder), gate=gate)

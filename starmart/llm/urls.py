@@ -3,8 +3,9 @@
 A rule names a host, with all its subdomains, and the start of a path.
 With a host's labels in reverse order, a host and its subdomains are one
 interval of the sort order, and the intervals of all rules are nested or
-apart.  Rule boundaries and addresses are sorted together; the last boundary
-before an address carries the stack of rules that are open there.
+apart.  Rules and addresses are sorted together.  The sweep keeps a stack of
+the rules that are open: for each number of labels, the last rule host that
+it passed.  Rules are a table, moved only to the sites that they may concern.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.relational import broadcast_if_small, literal_rows
+
 
 class Rule(NamedTuple):
     """``verdict`` for addresses on ``host`` or below whose path starts with ``path``."""
@@ -24,10 +27,6 @@ class Rule(NamedTuple):
     host: str
     path: str
 
-    @property
-    def key(self) -> str:
-        return reversed_host(self.host)
-
 
 RULES = (
     Rule("block", "net", "/"),
@@ -35,33 +34,21 @@ RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
-STACK = "array<struct<verdict:string,host:string,path:string>>"
 
 
-def reversed_host(host: str) -> str:
-    """``a.example.com`` as ``com.example.a.``: what lies below a host starts with its key."""
-    return "".join(label + "." for label in reversed(host.split(".")))
+def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """A short list of rules as a table."""
+    return literal_rows(spark, rules, Rule._fields)
 
 
-def boundaries(rules: Sequence[Rule]) -> list[tuple[str, list[Rule]]]:
-    """Where the set of open rules changes, with the rules open from there, longest first.
+def reversed_host(host: str) -> Column:
+    """``a.example.com`` as ``com.example.a.``: what lies below a host starts with its key."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
-    One pass over the sorted intervals with a stack of the open ones.
-    """
-    after = lambda key: key[:-1] + "/"  # "/" follows "." in the sort order
-    points: dict[str, list[Rule]] = {"": []}
-    stack: list[Rule] = []
-    longest_first = lambda: sorted(stack, key=lambda r: (-len(r.host + r.path), -len(r.host), r))
-    for rule in sorted(rules, key=lambda r: r.key.encode()):
-        while stack and not rule.key.startswith(stack[-1].key):
-            end = after(stack.pop().key)
-            points[end] = longest_first()
-        stack.append(rule)
-        points[rule.key] = longest_first()
-    while stack:
-        end = after(stack.pop().key)
-        points[end] = longest_first()
-    return sorted(points.items())
+
+def site(key: str) -> Column:
+    """The last two labels of a host, of its reversed key."""
+    return F.substring_index(key, ".", 2)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -72,33 +59,60 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, otherwise: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None, otherwise: str = "allow") -> DataFrame:
     """page_id, host, path, the ``rule`` that decides and the ``verdict``, one row per page.
 
-    The longest fitting rule wins; without one, ``rule`` is NULL and the
-    verdict is ``otherwise``.  NULL or malformed addresses have an empty
-    host and path and fit no rule.  Pages are dealt out evenly, whatever
-    their hosts; each share is sorted together with all rule boundaries.
+    ``rules`` has the columns of :class:`Rule`, hosts in lower case; by
+    default it is :data:`RULES`.  The longest fitting rule wins, of equally
+    long ones that of the longer host; a rule given with both verdicts
+    allows.  Without a fitting rule, ``rule`` is NULL and the verdict is
+    ``otherwise``.  NULL or malformed addresses have an empty host and path
+    and fit no rule.
+
+    A site with many pages is dealt out over several tasks.  The path rules
+    of one host travel together.
     """
     spark = pages.sparkSession
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rules = rule_table(spark, RULES) if rules is None else rules
+    hosts = (
+        rules.where("host <> '' and path is not null").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
+        .groupBy("host").agg(F.collect_list(F.struct("path", "verdict")).alias("paths"))
+        .select(reversed_host("host").alias("key"), F.size(F.split("host", r"\.")).alias("labels"), F.struct("host", "paths").alias("rules"))
+    )
+    depth = hosts.agg(F.max("labels")).first()[0] or 1
+
     host, path = host_and_path(F.col("url"))
-    key = F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit("."))
-    addresses = pages.select("page_id", host.alias("host"), path.alias("path")).select(
-        F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(shares)).cast("int").alias("share"),
-        key.alias("key"), F.lit(True).alias("is_page"), "page_id", "host", "path", F.lit(None).cast(STACK).alias("open"),
+    addresses = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("key", reversed_host("host")).withColumn("site", site("key"))
+    sites = addresses.groupBy("site").agg(F.count("*").alias("pages"))
+    mean = max(pages.count() / tasks, 1.0)
+    # Sites with more pages than the mean task: fewer than there are tasks.
+    busy = F.broadcast(sites.where(F.col("pages") > mean).select("site", F.ceil(F.col("pages") / mean).cast("int").alias("shares")))
+    shares = F.coalesce("shares", F.lit(1))
+
+    # A rule for a top-level domain concerns every site below it; any other rule concerns one site.
+    top = broadcast_if_small(hosts.where("labels = 1"))
+    below = sites.select("site", F.concat(F.substring_index("site", ".", 1), F.lit(".")).alias("key")).join(top, "key")
+    own = hosts.where("labels > 1").withColumn("site", site("key"))
+    marks = below.unionByName(own).join(busy, "site", "left").select(
+        "site", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), "key", "labels", "rules"
+    )
+    dealt = addresses.join(busy, "site", "left").select(
+        "site", F.pmod(F.xxhash64("page_id", "path"), shares).cast("int").alias("share"), "key", F.struct("page_id", "host", "path").alias("page")
     )
-    as_rules = lambda open_rules: F.array(*(F.struct(*(F.lit(x).alias(n) for n, x in zip(Rule._fields, r))) for r in open_rules)).cast(STACK)
-    points = F.array(*(F.struct(F.lit(at).alias("key"), as_rules(open_rules).alias("open")) for at, open_rules in boundaries(rules)))
-    marks = spark.range(shares).select(F.col("id").cast("int").alias("share"), F.explode(points).alias("point")).select(
-        "share", "point.key", F.lit(False).alias("is_page"), F.lit(None).cast(pages.schema["page_id"].dataType).alias("page_id"),
-        F.lit(None).cast("string").alias("host"), F.lit(None).cast("string").alias("path"), "point.open",
+    sweep = Window.partitionBy("site", "share").orderBy("key", F.col("page").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = lambda labels: F.last(F.when(F.col("labels") == labels, F.struct("key", "rules")), ignorenulls=True).over(sweep)
+    swept = marks.unionByName(dealt, allowMissingColumns=True).select("key", "page", F.array(*(opened(n) for n in range(1, depth + 1))).alias("stack"))
+
+    around = F.filter("stack", lambda entry: F.col("key").startswith(entry["key"]))
+    fitting = lambda entry: F.transform(
+        F.filter(entry["rules"]["paths"], lambda rule: F.col("page.path").startswith(rule["path"])),
+        lambda rule: F.struct(
+            (F.length(entry["rules"]["host"]) + F.length(rule["path"])).alias("length"), F.length(entry["rules"]["host"]).alias("host_length"),
+            F.concat(entry["rules"]["host"], rule["path"]).alias("rule"), rule["verdict"].alias("verdict"),
+        ),
     )
-    sweep = Window.partitionBy("share").orderBy("key", "is_page").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = marks.union(addresses).withColumn("open", F.last("open", ignorenulls=True).over(sweep)).where("is_page")
-    fitting = F.filter("open", lambda rule: F.col("path").startswith(rule["path"]))
-    return swept.withColumn("best", F.get(fitting, F.lit(0))).select(
-        "page_id", "host", "path",
-        F.concat("best.host", "best.path").alias("rule"),
-        F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"),
+    best = F.array_max(F.flatten(F.transform(around, fitting)))
+    return swept.where("page is not null").select("page.*", best.alias("best")).select(
+        "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import profile, quality
-from starmart.plans import approximate, diagnostics, event_loads, products, recommendations, reports, segments, staging, warehouse
+from starmart.plans import approximate, diagnostics, event_loads, products, rate_updates, recommendations, reports, segments, staging, warehouse
 from starmart.plans.models import Models
 from starmart.plans.suite import (
     ALL_CHECKS,
@@ -504,6 +504,13 @@ def merge_web_event_loads(spark: SparkSession, folder: str) -> DataFrame:
     return event_loads.merge_web_event_loads(RawTables.from_parquet(spark, folder).web_events, f"{root}/table")
 
 
+def apply_rate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a stored order fact at the rates of the documents that arrived; what each of them changed."""
+    m = _models(spark, folder)
+    root = _stream_folder(spark, "orders_at_current_rates", folder, "raw_orders")
+    return rate_updates.apply_rate_documents(root, m.stg_postgres__order_items, m.stg_postgres__orders, m.raw.fx_payloads)
+
+
 def load_raw_sources(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Land the seven sources into the ``raw`` database; rows per table."""
     return landing.load_raw_sources(spark, RawTables.from_parquet(spark, folder), loaded_at)

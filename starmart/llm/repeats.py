@@ -106,7 +106,8 @@ def found_elsewhere(texts: DataFrame, windows: Callable[[pd.Series], Windows]) -
             yield packets(chunk, buckets)
 
     found = texts.mapInPandas(send, PACKET).groupBy("bucket").applyInPandas(settle, "doc_key long, at int")
-    return found.groupBy("doc_key").agg(F.collect_list("at").alias("found"))
+    # Repeated rows share their key, and find the same positions.
+    return found.groupBy("doc_key").agg(F.collect_set("at").alias("found"))
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -23,7 +23,7 @@ from starmart.operators.relational import literal_rows
 from starmart.plans.models import LINEAGE, Models
 from starmart.plans.staging import unreadable_event_times
 from starmart.plans.suite import ALL_CHECKS, RECONCILE_MODEL, checks_for, run_suite
-from starmart.sources.landing import LOADED_AT_COLUMN, layer_database, load_raw_sources, overwrite_table
+from starmart.sources.landing import LOADED_AT_COLUMN, layer_database, load_raw_sources, overwrite_table, sole_writer
 from starmart.sources.raw import RawTables
 
 log = logging.getLogger(__name__)
@@ -65,14 +65,15 @@ def build_warehouse(
     each model's checks run right after it is built; without it every model
     is built and the whole suite runs once at the end.  A rerun replaces
     every stored table with the same rows.  Clickstream rows whose time text
-    does not parse are counted and logged as a warning.
+    does not parse are counted and logged as a warning.  Builds of the same
+    marts that are started together run one after another.
     """
     if unreadable := unreadable_event_times(raw.web_events):
         log.warning("%d clickstream rows have an unreadable event time", unreadable)
     database = layer_database(marts_database, "marts")
-    if gate:
-        return _build_gated(spark, raw, start, end, database)
-    return _build_all(spark, raw, start, end, database)
+    build = _build_gated if gate else _build_all
+    with sole_writer(spark, database):
+        return build(spark, raw, start, end, database)
 
 
 def _report(spark: SparkSession, report: dict[str, tuple], failed: dict[str, int]) -> DataFrame:
@@ -162,10 +163,11 @@ def refresh_warehouse(
     its checks fails.  Neither a stale table nor a failed check stops
     anything.  A rerun replaces every table.
     """
-    landed = {r.table_name: r.row_count for r in load_raw_sources(spark, sources, loaded_at, raw_database).collect()}
-    tables = {name: spark.table(f"`{raw_database}`.`{name}`") for name in landed}
-    fresh = {r.source_table: r.status for r in source_freshness(tables, now, LOADED_AT_COLUMN).collect()}
-    built = build_warehouse(spark, RawTables.from_landed(spark, raw_database), marts_database=marts_database).collect()
+    with sole_writer(spark, raw_database):
+        landed = {r.table_name: r.row_count for r in load_raw_sources(spark, sources, loaded_at, raw_database).collect()}
+        tables = {name: spark.table(f"`{raw_database}`.`{name}`") for name in landed}
+        fresh = {r.source_table: r.status for r in source_freshness(tables, now, LOADED_AT_COLUMN).collect()}
+        built = build_warehouse(spark, RawTables.from_landed(spark, raw_database), marts_database=marts_database).collect()
     report = [("landed", name, rows, fresh[name]) for name, rows in landed.items()]
     report += [("built", r.model, r.row_count, "fail" if r.failed_checks else "pass") for r in built]
     return literal_rows(spark, report, ("stage", "name", "row_count", "status"), ("string", "string", "bigint", "string"))

@@ -9,6 +9,13 @@ not scanned a second time to report its size.
 from __future__ import annotations
 
 import datetime as dt
+import fcntl
+import hashlib
+import os
+import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +85,32 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+_HELD = threading.local()
+
+
+@contextmanager
+def sole_writer(spark: SparkSession, database: str) -> Iterator[None]:
+    """Let one job at a time replace and read back the tables of a layer.
+
+    Jobs of this machine that want the same layer of the same warehouse wait
+    for each other, whether they share a process or not; a job that dies
+    gives its place up.  Jobs on different machines are not kept apart.
+    """
+    layer = f"{warehouse_root(spark)}/{database}.db"
+    held = _HELD.__dict__.setdefault("layers", set())
+    if layer in held:
+        yield
+        return
+    name = f"starmart-{os.getuid()}-{hashlib.sha256(layer.encode()).hexdigest()[:16]}.lock"
+    with open(os.path.join(tempfile.gettempdir(), name), "a") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        held.add(layer)
+        try:
+            yield
+        finally:
+            held.remove(layer)
+
+
 def overwrite_table(
     df: DataFrame,
     database: str,
@@ -137,6 +170,7 @@ def load_raw_sources(
         bucket_by = ("ORDER_ID", buckets) if table in ORDER_BUCKETED else None
         return overwrite_table(landed[table], database, table, bucket_by=bucket_by)
 
-    written = run_all({table: (lambda t=table: write(t)) for table in landed})
+    with sole_writer(spark, database):
+        written = run_all({table: (lambda t=table: write(t)) for table in landed})
     report = [(table, "ok", written[table]) for table in RAW_LAYER_TABLES]
     return literal_rows(spark, report, ("table_name", "status", "row_count"), ("string", "string", "bigint"))

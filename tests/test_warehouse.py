@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from starmart.operators.concurrent import run_all
 from starmart.plans.warehouse import build_warehouse, refresh_warehouse
 from tests.golden import golden_raw
 
@@ -44,3 +45,10 @@ def test_refresh_lands_measures_builds_and_repeats(spark):
     tables = {name: Counter(map(tuple, spark.table(f"marts_refresh.{name}").collect())) for name in ("fct_orders", "dim_customers")}
     assert {(r.stage, r.name): (r.row_count, r.status) for r in run()} == report
     assert tables == {name: Counter(map(tuple, spark.table(f"marts_refresh.{name}").collect())) for name in tables}
+
+
+def test_builds_of_the_same_marts_take_turns(spark):
+    raw = golden_raw(spark)
+    builds = {n: lambda: build_warehouse(spark, raw, marts_database="marts_together").collect() for n in range(3)}
+    reports = [sorted(report) for report in run_all(builds).values()]
+    assert len(reports[0]) == 17 and reports[0] == reports[1] == reports[2]

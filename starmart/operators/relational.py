@@ -108,6 +108,17 @@ def forward_fill(
     return df.withColumn(name or value, F.last(value, ignorenulls=True).over(w))
 
 
+def dealt_by(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` shuffled by ``columns`` over all shuffle partitions of the session.
+
+    Adaptive execution packs partitions by their compressed size.  Ids
+    compress so well that one task would then sort and count many millions
+    of them; dealt out this way, its share shrinks with every partition.
+    Joins and groupings on ``columns`` use the same shuffle.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a small, reused lookup into the shared checkpoint folder.
 

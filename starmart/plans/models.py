@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.config import CALENDAR_END, CALENDAR_START
-from starmart.operators.relational import cut_lineage
+from starmart.operators.relational import cut_lineage, dealt_by
 from starmart.plans import intermediate, marts, staging
 from starmart.sources.rates import rate_quotes
 from starmart.sources.raw import RawTables
@@ -142,12 +142,13 @@ class Models:
 
     @cached_property
     def int_order_items__enriched(self) -> DataFrame:
-        return self._get(
-            "int_order_items__enriched",
-            lambda: intermediate.int_order_items__enriched(
-                self.stg_postgres__order_items, self.stg_postgres__orders, self.int_fx__daily_rates
-            ),
-        )
+        def build() -> DataFrame:
+            items = self.stg_postgres__order_items
+            if self.raw.fx_quotes is None:  # the landed layer is bucketed by order already
+                items = dealt_by(items, "order_id")
+            return intermediate.int_order_items__enriched(items, self.stg_postgres__orders, self.int_fx__daily_rates)
+
+        return self._get("int_order_items__enriched", build)
 
     @cached_property
     def dim_customers(self) -> DataFrame:

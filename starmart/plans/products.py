@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.relational import cut_lineage
+from starmart.operators.relational import cut_lineage, dealt_by
 
 #: The id in the address of a product's page; what follows ``?`` or ``#`` doesn't matter.
 PRODUCT_PAGE = r"^/p/(0|[1-9][0-9]*)(?=[?#]|\z)"
@@ -65,7 +65,7 @@ def product_conversion(products: DataFrame, events: DataFrame, orders: DataFrame
     )
     amount = F.col("quantity") * F.col("unit_price_usd")
     sales = (
-        items.join(orders.select("order_id"), "order_id", "left_semi")
+        items.join(dealt_by(orders.select("order_id"), "order_id"), "order_id", "left_semi")
         .groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"), F.sum(amount).alias("revenue_usd"))
         .groupBy("product_id").agg(F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("revenue_usd").alias("revenue_usd"))
     )

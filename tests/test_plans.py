@@ -74,7 +74,7 @@ def test_customer_report_pre_aggregates_facts(spark, data_root):
     assert "partial_count(1)" in text[join_at:]
 
 
-@pytest.mark.parametrize("job", [jobs.reconcile_order_totals, jobs.reconcile_orders_to_source])
+@pytest.mark.parametrize("job", [jobs.reconcile_order_totals, jobs.reconcile_orders_to_source, jobs.product_conversion])
 def test_orders_are_dealt_over_all_partitions(spark, data_root, job):
     # A shuffle with a stated number of partitions is not packed into a few large tasks.
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, str(data_root / "sf0.001")))

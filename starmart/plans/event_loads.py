@@ -9,7 +9,7 @@ merges, so after a stop at any point the same merge can simply run again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,19 +47,32 @@ def current_events(spark: SparkSession, folder: str, schema: StructType) -> Data
     return stored.join(broadcast_if_small(latest), ["block", "version"], "left_semi")
 
 
+def _block() -> Column:
+    return F.floor(F.col("event_id") / F.lit(BLOCK)).cast("bigint")
+
+
+def newest_by_block(rows: DataFrame) -> DataFrame:
+    """The current row of every event id, with its ``block``.
+
+    Rows are shuffled once, by block: those of an id meet there, and the
+    block's file can be written there.
+    """
+    others = [name for name in rows.columns if name not in ("event_id", *PRECEDENCE)]
+    dealt = rows.withColumn("block", _block()).repartition("block")
+    newest = dealt.groupBy("block", "event_id").agg(F.max(F.struct(*PRECEDENCE, *others)).alias("row"))
+    return newest.select("block", "event_id", "row.*").select(*rows.columns, "block")
+
+
 def merge_events(folder: str, load: DataFrame) -> None:
     """Add the new ids of ``load`` to the stored fact and replace rows that it sends again."""
     spark, names = load.sparkSession, load.columns
     create_fact(spark, folder, load.schema)
     stored = current_events(spark, folder, load.schema)
     version = (stored.agg(F.max("version")).first()[0] or 0) + 1
-    block = F.floor(F.col("event_id") / F.lit(BLOCK)).cast("bigint")
-    touched = load.select(block.alias("block")).distinct()
+    touched = load.select(_block().alias("block")).distinct()
     kept = stored.join(touched, "block", "left_semi").select(*names)
-    others = [name for name in names if name not in ("event_id", *PRECEDENCE)]
-    newest = kept.unionByName(load).groupBy("event_id").agg(F.max(F.struct(*PRECEDENCE, *others)).alias("row"))
-    merged = newest.select("event_id", "row.*").select(*names, block.alias("block"), F.lit(version).alias("version"))
-    merged.repartition("block").write.mode("append").partitionBy("block", "version").parquet(folder)
+    merged = newest_by_block(kept.unionByName(load)).withColumn("version", F.lit(version))
+    merged.write.mode("append").partitionBy("block", "version").parquet(folder)
 
 
 def merge_web_event_loads(raw: DataFrame, folder: str) -> DataFrame:

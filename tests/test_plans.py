@@ -9,7 +9,9 @@ import re
 import pytest
 
 from starmart import jobs
+from starmart.plans.event_loads import keyed_events, newest_by_block
 from starmart.plans.models import Models
+from starmart.sources.schemas import RAW_WEB_EVENTS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -74,6 +76,12 @@ def test_customer_report_pre_aggregates_facts(spark, data_root):
     assert "partial_count(1)" in text[join_at:]
 
 
+def test_loaded_events_are_shuffled_once(spark):
+    rows = spark.createDataFrame([], keyed_events(spark.createDataFrame([], RAW_WEB_EVENTS), None).schema)
+    with settings(spark, **{"spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"}):
+        assert plan_text(newest_by_block(rows)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("job", [jobs.reconcile_order_totals, jobs.reconcile_orders_to_source, jobs.product_conversion])
 def test_orders_are_dealt_over_all_partitions(spark, data_root, job):
     # A shuffle with a stated number of partitions is not packed into a few large tasks.

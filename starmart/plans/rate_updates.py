@@ -1,9 +1,9 @@
 """A stored order fact that follows exchange-rate documents as they arrive.
 
 The order lines are stored once, by order day, without rates.  A document
-changes the rates of some days; only the lines of those days are read and
-only those days of the fact are written, as a new version beside the older
-ones.  A log, written last, says which days each version holds, so a reader
+changes the rates of some currencies on some days; only the lines at those
+rates are converted anew, and only those days of the fact are written, as a
+new version beside the older ones.  A log, written last, says which days each version holds, so a reader
 finds the current version of each day without looking into files, and a
 document that stopped midway is applied anew on what was there before it.
 """
@@ -55,10 +55,15 @@ def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in fields))
 
 
-def _write_by_day(df: DataFrame, day: str, path: str) -> None:
-    """Store ``df`` with its ``day`` (0: none), in even files of neighbouring days, so that readers of a few days skip most."""
-    placed = df.withColumn("day", F.coalesce(F.col(day), F.lit(0)))
-    placed.repartitionByRange("day", "order_id").sortWithinPartitions("day").write.mode("overwrite").parquet(path)
+def _write_by_day(df: DataFrame, path: str, deal: bool = True) -> None:
+    """Store ``df`` with its ``day`` (0: none), sorted, so that readers of a few days skip most.
+
+    Files hold neighbouring days; without ``deal``, the days that ``df`` has
+    in each partition, which saves a shuffle.
+    """
+    placed = df.withColumn("day", F.coalesce("order_date_key", F.lit(0)))
+    dealt = placed.repartitionByRange("day", "order_id") if deal else placed
+    dealt.sortWithinPartitions("day").write.mode("overwrite").parquet(path)
 
 
 def _applied(spark: SparkSession, folder: str) -> list[Row]:
@@ -93,12 +98,13 @@ def _rates(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(DAILY_RATES).parquet(f"{folder}/rates/{version}")
 
 
-def _changed_days(before: DataFrame, after: DataFrame) -> list[int]:
-    """The days, as date keys, on which any currency converts otherwise than before; at most the calendar's."""
+def changed_rates(before: DataFrame, after: DataFrame) -> tuple[list[int], list[str]]:
+    """The days, as date keys, and the currencies that convert otherwise than before; at most the calendar's days."""
     default = F.array(F.lit(DEFAULT_FX_RATE))  # a currency without rates converts at the default too
     both = before.withColumnRenamed("rates", "was").join(after, ["rate_date", "currency"], "full")
     changed = both.where(F.coalesce("was", default) != F.coalesce("rates", default))
-    return sorted(int(f"{row.rate_date:%Y%m%d}") for row in changed.select("rate_date").distinct().collect())
+    found = changed.select("rate_date", "currency").collect()
+    return sorted({int(f"{row.rate_date:%Y%m%d}") for row in found}), sorted({row.currency for row in found if row.currency is not None})
 
 
 def _orders_at(lines: DataFrame, rates: DataFrame) -> DataFrame:
@@ -143,10 +149,10 @@ def create_fact(folder: str, items: DataFrame, orders: DataFrame) -> Row:
     spark = items.sparkSession
     unrated = _no_rows(spark, "rate_date date, currency string, rate_to_usd double")
     lines = int_order_items__enriched(items, orders, unrated).select(*_columns(LINES))
-    _write_by_day(lines.withColumn("order_date_key", date_key("order_date")), "order_date_key", f"{folder}/lines")
+    _write_by_day(lines.withColumn("order_date_key", date_key("order_date")), f"{folder}/lines")
     rates = _store_rates(spark, folder, 0, fallback_rates(spark))
     stored = spark.read.schema(LINES).parquet(f"{folder}/lines")
-    _write_by_day(_orders_at(stored, rates), "order_date_key", f"{folder}/fact/version=0")
+    _write_by_day(_orders_at(stored, rates), f"{folder}/fact/version=0")
     _no_rows(spark, CHANGES).write.mode("overwrite").parquet(f"{folder}/changes/version=0")
     return _note(spark, folder, 0, None, [])
 
@@ -155,14 +161,17 @@ def apply_document(folder: str, documents: DataFrame, payload_id: int, log: list
     """Bring the fact up to one more of ``documents``; ``log`` tells which it holds already."""
     spark, version = documents.sparkSession, len(log)
     rates = _store_rates(spark, folder, version, flatten_rate_payloads(documents.where(F.col("payload_id") == payload_id)))
-    days = _changed_days(_rates(spark, folder, version - 1), rates)
+    days, currencies = changed_rates(_rates(spark, folder, version - 1), rates)
     if days:
         touched = F.col("day").isin(days)
-        lines = spark.read.schema(f"{LINES}, day int").parquet(f"{folder}/lines").where(touched)
-        _write_by_day(_orders_at(lines, rates), "order_date_key", f"{folder}/fact/version={version}")
+        rerated = F.coalesce(F.col("currency_code").isin(currencies), F.lit(False))
+        lines = spark.read.schema(f"{LINES}, day int").parquet(f"{folder}/lines").where(touched & rerated)
         old = _stored_orders(spark, folder, log).where(touched)
+        orders = _orders_at(lines, rates).unionByName(old.where(~rerated).select(*_columns(FACT)))
+        _write_by_day(orders, f"{folder}/fact/version={version}", deal=False)
         new = spark.read.schema(f"{FACT}, version int, day int").parquet(f"{folder}/fact").where(F.col("version") == version)
-        _differences(old, new, payload_id).coalesce(1).write.mode("overwrite").parquet(f"{folder}/changes/version={version}")
+        changes = _differences(old.where(rerated), new.where(rerated), payload_id)
+        changes.coalesce(1).write.mode("overwrite").parquet(f"{folder}/changes/version={version}")
     return _note(spark, folder, version, payload_id, days)
 
 

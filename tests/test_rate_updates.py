@@ -10,6 +10,7 @@ import pytest
 
 from starmart.plans import rate_updates
 from starmart.plans.models import Models
+from starmart.plans.rate_updates import DAILY_RATES, changed_rates
 from starmart.sources.raw import RawTables
 from tests.compare import diff_rows
 
@@ -124,3 +125,9 @@ def test_no_orders_and_no_documents(spark, scratch, expected):
     assert _apply(folder, empty).count() == 0
     assert _apply(folder, empty, raw.fx_payloads).count() == 0
     assert rate_updates.current_orders(spark, folder).count() == 0
+
+
+def test_only_currencies_with_other_rates_are_converted_anew(spark):
+    day = dt.date(2025, 3, 1)
+    rates = lambda eur: spark.createDataFrame([(day, "USD", [1.0]), (day, "GBP", [0.8]), (day, "EUR", [eur])], DAILY_RATES)
+    assert changed_rates(rates(0.9), rates(0.95)) == ([20250301], ["EUR"])

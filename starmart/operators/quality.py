@@ -10,7 +10,8 @@ failure count is read from those counts: NULL rows, shared values, rows
 holding shared values, values outside a list, and child values with no
 parent row.  Counting first means a hot value (one key holding a third of
 the rows) is collapsed map-side before the single shuffle, and no join of
-the large tables is needed.
+the large tables is needed.  Ids that should be unique gain nothing from
+that; those of models that are cheap to read are dealt out and counted apart.
 
 The result has one row per check: model, check_name, column_name,
 failures and status.
@@ -19,7 +20,7 @@ failures and status.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starmart.config import FRESHNESS_ERROR_AFTER, FRESHNESS_WARN_AFTER
-from starmart.operators.relational import literal_rows
+from starmart.operators.relational import dealt_by, literal_rows
 
 RESULT_COLUMNS = ("model", "check_name", "column_name", "failures", "status")
 
@@ -96,7 +97,8 @@ _FAILURES = {
 
 # Kinds that need a column's actual values; a column checked only for NULLs
 # is counted as a NULL / not-NULL flag, so its rows collapse to two groups.
-_VALUE_KINDS = ("unique", "unique_rows", "primary_key", "relationships")
+_UNIQUE_KINDS = ("unique", "unique_rows", "primary_key")
+_VALUE_KINDS = (*_UNIQUE_KINDS, "relationships")
 
 
 def _key(check: Check, index: int) -> str:
@@ -143,7 +145,9 @@ def _compares_numbers(models: Mapping[str, DataFrame], check: Check) -> bool:
     return own and (check.kind != "relationships" or _is_whole(models[check.parent], check.parent_column))
 
 
-def _count_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
+def _count_values(
+    models: Mapping[str, DataFrame], checks: Sequence[Check], reread: Collection[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Checked values with their counts by ``tag``, and the checks' definitions with their tags.
 
     Each model is scanned once: its checked columns (and derived flags)
@@ -154,24 +158,34 @@ def _count_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> t
     holding shared values, values outside a list, and child values with no
     parent row -- no anti join is needed.  Map-side partial aggregation
     collapses repeated values, a hot key included, before the one shuffle.
+
+    Ids that should be unique have nothing to collapse, and a task that tries
+    holds all of its ids.  Models named in ``reread`` are scanned again for
+    these: their values, NULLs apart, are dealt out over all shuffle
+    partitions and counted there.
     """
     if not checks:
         raise ValueError("no checks to run")
     unknown = sorted({c.kind for c in checks} - set(_FAILURES))
     if unknown:
         raise ValueError(f"unknown check kinds: {unknown}")
-    rows, declared = [], []
+    rows, ids, declared = [], [], []
     tags: dict[tuple[str, str], int] = {}
     for model in dict.fromkeys(c.model for c in checks):
         own = [(i, c) for i, c in enumerate(checks) if c.model == model]
         valued = {c.column for _, c in own if c.kind in _VALUE_KINDS}
+        unique = {c.column for _, c in own if c.kind in _UNIQUE_KINDS} if model in reread else set()
         entries: dict[int, Column] = {}
         for i, c in own:
             tag = tags.setdefault((model, _key(c, i)), len(tags))
             if tag not in entries:
                 entries[tag] = _child_entry(tag, c, c.column in valued, _compares_numbers(models, c))
+                if _key(c, i) in unique:
+                    known = F.col(c.column).isNotNull()
+                    ids.append(models[model].where(known).select(entries[tag].alias("p")).select("p.*"))
+                    entries[tag] = F.when(~known, entries[tag])
             declared.append((c.model, c.check_name, c.column, tag, c.kind))
-        rows.append(models[model].select(F.explode(F.array(*entries.values())).alias("p")).select("p.*"))
+        rows.append(models[model].select(F.explode(F.array(*entries.values())).alias("p")).where("p is not null").select("p.*"))
     children: dict[tuple[str, str], dict[int, bool]] = {}
     for c in checks:
         if c.kind == "relationships":
@@ -181,10 +195,10 @@ def _count_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> t
         # One scan of each parent column serves every check that points at it.
         entries = [_entry(tag, F.col(column), whole, parent=True) for tag, whole in related.items()]
         rows.append(models[parent].where(F.col(column).isNotNull()).select(F.explode(F.array(*entries)).alias("p")).select("p.*"))
-    counts = (
-        union_all(rows)
-        .groupBy("tag", "number", "text")
-        .agg(F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("has_parent"))
+    value = ("tag", "number", "text")
+    found = [union_all(rows), *([dealt_by(union_all(ids), *value)] if ids else [])]
+    counts = union_all(
+        [f.groupBy(*value).agg(F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("has_parent")) for f in found]
     )
     return counts, literal_rows(rows[0].sparkSession, declared, ("model", "check_name", "column_name", "tag", "kind"))
 
@@ -193,15 +207,19 @@ def _is_null() -> Column:
     return F.col("number").isNull() & F.col("text").isNull()
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_rows: bool = False) -> DataFrame:
+def run_checks(
+    models: Mapping[str, DataFrame], checks: Sequence[Check], with_rows: bool = False, reread: Collection[str] = ()
+) -> DataFrame:
     """Evaluate ``checks`` over ``models`` (model name -> DataFrame).
 
     Returns one row per check -- ``model, check_name, column_name,
     failures, status`` -- with ``status`` 'pass' when failures is 0.  With
     ``with_rows`` a ``model_rows`` column adds the checked model's row
-    count, read from the same pass.
+    count, read from the same pass.  ``reread`` names models that are cheap
+    to read twice, such as stored tables; checking their ids then takes less
+    memory.
     """
-    counts, definitions = _count_values(models, checks)
+    counts, definitions = _count_values(models, checks, reread)
     is_null = _is_null()
     known = ~is_null & (F.col("n") > 0)
     shared = known & (F.col("n") > 1)
@@ -228,14 +246,14 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], with_ro
     )
 
 
-def offending_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def offending_values(models: Mapping[str, DataFrame], checks: Sequence[Check], reread: Collection[str] = ()) -> DataFrame:
     """The values behind every failure of ``checks``, from the same single count as :func:`run_checks`.
 
     Returns ``model, check_name, column_name, value, row_count``: one row per
     check and value, as text, with the model's rows that hold it; NULL for
     missing values.
     """
-    counts, definitions = _count_values(models, checks)
+    counts, definitions = _count_values(models, checks, reread)
     known, many = ~_is_null(), F.col("n") > 1
     offends = (
         F.when(F.col("kind") == "not_null", ~known)

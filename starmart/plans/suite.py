@@ -80,6 +80,9 @@ MARKETING_MART_CHECKS: tuple[Check, ...] = (
 
 ALL_CHECKS: tuple[Check, ...] = STAGING_CHECKS + INTERMEDIATE_CHECKS + CORE_MART_CHECKS + MARKETING_MART_CHECKS
 
+# Models with many ids that are read straight from their source.
+READ_DIRECTLY = ("stg_postgres__customers", "stg_postgres__orders", "stg_postgres__order_items", "stg_s3__web_events", "fct_web_events")
+
 # The reconciliation is reported under this identity.
 RECONCILE_MODEL = "fct_orders"
 RECONCILE_CHECK = "reconcile_totals"
@@ -121,7 +124,7 @@ def run_suite(
     ``with_rows`` adds each checked model's row count (``model_rows``; NULL
     on the reconciliation row).
     """
-    result = run_checks(models, checks, with_rows=with_rows)
+    result = run_checks(models, checks, with_rows=with_rows, reread=READ_DIRECTLY)
     if reconcile:
         extra = reconciliation_result(models["fct_orders"], models["fct_order_items"])
         if with_rows:

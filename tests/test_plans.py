@@ -86,3 +86,8 @@ def test_loaded_events_are_shuffled_once(spark):
 def test_orders_are_dealt_over_all_partitions(spark, data_root, job):
     # A shuffle with a stated number of partitions is not packed into a few large tasks.
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, str(data_root / "sf0.001")))
+
+
+@pytest.mark.parametrize("job", [jobs.checks_staging, jobs.profile_sources])
+def test_ids_are_dealt_over_all_partitions(spark, data_root, job):
+    assert "REPARTITION_BY_NUM" in plan_text(job(spark, str(data_root / "sf0.001")))

@@ -12,6 +12,7 @@ from starmart.operators.quality import (
     check_not_null,
     check_relationships,
     check_unique,
+    offending_values,
     reconcile_totals,
     run_checks,
     source_freshness,
@@ -44,6 +45,23 @@ def test_primary_key_and_unique_rows_count_rows(spark):
     assert got == {("primary_key", "id"): (4, "fail"), ("unique", "id"): (3, "fail")}
 
 
+def test_ids_counted_apart_give_the_same_failures(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "b"), (None, None), (2, "c")], "id long, code string")
+    checks = [Check("t", kind, column) for kind in ("unique", "not_null", "primary_key") for column in ("id", "code")]
+    checks.append(Check("t", "relationships", "id", parent="t", parent_column="id"))
+    got = run_checks({"t": df}, checks, with_rows=True, reread=["t"])
+    assert {r.model_rows for r in got.collect()} == {5}
+    assert _results(got) == {
+        ("unique", "id"): (1, "fail"), ("unique", "code"): (1, "fail"), ("not_null", "id"): (2, "fail"),
+        ("not_null", "code"): (1, "fail"), ("primary_key", "id"): (4, "fail"), ("primary_key", "code"): (3, "fail"),
+        ("relationships", "id"): (0, "pass"),
+    }
+    found = offending_values({"t": df}, checks[:4], reread=["t"]).collect()
+    assert {(r.check_name, r.column_name, r.value, r.row_count) for r in found} == {
+        ("unique", "id", "1", 2), ("unique", "code", "b", 2), ("not_null", "id", None, 2), ("not_null", "code", None, 1),
+    }
+
+
 def test_accepted_values(spark):
     df = spark.createDataFrame([("lost",), ("lost",), (None,), ("placed",)], "status string")
     assert check_accepted_values(df, "status", ["placed"]).count() == 1

@@ -147,4 +147,4 @@ def failure_details(models: Mapping[str, DataFrame], checks: Sequence[Check] = A
         F.col("order_id").cast("string").alias("value"),
         F.lit(1).cast("bigint").alias("row_count"),
     )
-    return offending_values(models, checks).unionByName(unmatched)
+    return offending_values(models, checks, READ_DIRECTLY).unionByName(unmatched)

@@ -122,7 +122,8 @@ def overwrite_table(
 
     The table is written as Parquet at an explicit location (by default the
     session warehouse's ``<database>.db/<table>``), so a rerun -- in this or
-    a new session -- replaces the same files and the same rows.  With
+    a new session -- replaces the same files and the same rows.  It is
+    compressed with Zstandard, which takes less disk than Spark's default.  With
     ``bucket_by=(column, buckets)`` the rows are hash-bucketed and sorted on
     that column, so later joins and groupings on it between tables with the
     same bucket count read co-located data without a shuffle.
@@ -134,6 +135,7 @@ def overwrite_table(
         df = df.repartition(bucket_by[1], bucket_by[0])  # one file per bucket
     rows = Observation(f"rows_{database}_{table}")
     writer = df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
+    writer = writer.option("compression", "zstd")
     if bucket_by is not None:
         column, buckets = bucket_by
         writer = writer.bucketBy(buckets, column).sortBy(column)

@@ -164,3 +164,9 @@ def test_feed_export_round_trips_the_real_feeds(spark, data_root, scratch, sampl
         source = Counter(map(tuple, spark.read.parquet(f"{folder}/{table}.parquet").drop("_loaded_at").collect()))
         assert back == source
         assert report[feed] == sum(source.values())
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark):
+    overwrite_table(spark.range(3), "compressed", "numbers")
+    assert all(".zstd." in file for file in spark.table("compressed.numbers").inputFiles())
+    assert spark.table("compressed.numbers").count() == 3

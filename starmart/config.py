@@ -31,3 +31,6 @@ FRESHNESS_ERROR_AFTER = 48 * 3600
 
 # Largest row count a lookup table may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+
+# Rows that one task gets at most, on average, where ids are sorted or counted.
+ROWS_PER_TASK = 500_000

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.config import BROADCAST_ROW_LIMIT
+from starmart.config import BROADCAST_ROW_LIMIT, ROWS_PER_TASK
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str], types: Sequence[str] | None = None) -> DataFrame:
@@ -109,14 +109,18 @@ def forward_fill(
 
 
 def dealt_by(df: DataFrame, *columns: str) -> DataFrame:
-    """``df`` shuffled by ``columns`` over all shuffle partitions of the session.
+    """``df`` shuffled by ``columns`` into partitions of about :data:`ROWS_PER_TASK` rows at most.
 
     Adaptive execution packs partitions by their compressed size.  Ids
     compress so well that one task would then sort and count many millions
-    of them; dealt out this way, its share shrinks with every partition.
-    Joins and groupings on ``columns`` use the same shuffle.
+    of them.  Dealt out this way, ``df`` takes all shuffle partitions of the
+    session, and more if it has too many rows for them, so a task's memory
+    stays level while tables grow.  The count is an action on ``df``, meant
+    for frames read straight from storage.  Joins and groupings on
+    ``columns`` use the same shuffle.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(partitions, -(-df.count() // ROWS_PER_TASK)), *columns)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

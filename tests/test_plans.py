@@ -9,6 +9,7 @@ import re
 import pytest
 
 from starmart import jobs
+from starmart.operators import relational
 from starmart.plans.event_loads import keyed_events, newest_by_block
 from starmart.plans.models import Models
 from starmart.sources.schemas import RAW_WEB_EVENTS
@@ -91,3 +92,9 @@ def test_orders_are_dealt_over_all_partitions(spark, data_root, job):
 @pytest.mark.parametrize("job", [jobs.checks_staging, jobs.profile_sources])
 def test_ids_are_dealt_over_all_partitions(spark, data_root, job):
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, str(data_root / "sf0.001")))
+
+
+def test_many_rows_are_dealt_to_more_tasks_than_the_session_states(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    assert relational.dealt_by(spark.range(205), "id").rdd.getNumPartitions() == 21
+    assert relational.dealt_by(spark.range(5), "id").rdd.getNumPartitions() == 8

@@ -162,7 +162,9 @@ def _count_values(
     Ids that should be unique have nothing to collapse, and a task that tries
     holds all of its ids.  Models named in ``reread`` are scanned again for
     these: their values, NULLs apart, are dealt out over all shuffle
-    partitions and counted there.
+    partitions and counted there.  Key values of parents are dealt out
+    too, before they are counted with their children's: one task may read a
+    whole well-compressed dimension.
     """
     if not checks:
         raise ValueError("no checks to run")
@@ -186,6 +188,7 @@ def _count_values(
                     entries[tag] = F.when(~known, entries[tag])
             declared.append((c.model, c.check_name, c.column, tag, c.kind))
         rows.append(models[model].select(F.explode(F.array(*entries.values())).alias("p")).where("p is not null").select("p.*"))
+    parents = []
     children: dict[tuple[str, str], dict[int, bool]] = {}
     for c in checks:
         if c.kind == "relationships":
@@ -194,8 +197,10 @@ def _count_values(
     for (parent, column), related in children.items():
         # One scan of each parent column serves every check that points at it.
         entries = [_entry(tag, F.col(column), whole, parent=True) for tag, whole in related.items()]
-        rows.append(models[parent].where(F.col(column).isNotNull()).select(F.explode(F.array(*entries)).alias("p")).select("p.*"))
+        parents.append(models[parent].where(F.col(column).isNotNull()).select(F.explode(F.array(*entries)).alias("p")).select("p.*"))
     value = ("tag", "number", "text")
+    if parents:
+        rows.append(dealt_by(union_all(parents), *value))
     found = [union_all(rows), *([dealt_by(union_all(ids), *value)] if ids else [])]
     counts = union_all(
         [f.groupBy(*value).agg(F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("has_parent")) for f in found]

@@ -7,9 +7,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators import relational
+from starmart.operators.quality import Check, run_checks
 from starmart.plans.event_loads import keyed_events, newest_by_block
 from starmart.plans.models import Models
 from starmart.sources.schemas import RAW_WEB_EVENTS
@@ -98,3 +100,11 @@ def test_many_rows_are_dealt_to_more_tasks_than_the_session_states(spark, monkey
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
     assert relational.dealt_by(spark.range(205), "id").rdd.getNumPartitions() == 21
     assert relational.dealt_by(spark.range(5), "id").rdd.getNumPartitions() == 8
+
+
+def test_parent_keys_are_dealt_before_they_are_counted(spark):
+    keys = spark.range(40).withColumn("parent_id", F.col("id") % 30)
+    check = Check("child", "relationships", "parent_id", parent="parent", parent_column="id")
+    result = run_checks({"child": keys, "parent": spark.range(20)}, [check])
+    assert "REPARTITION_BY_NUM" in plan_text(result)
+    assert result.first().failures == 10

@@ -81,7 +81,9 @@ MARKETING_MART_CHECKS: tuple[Check, ...] = (
 ALL_CHECKS: tuple[Check, ...] = STAGING_CHECKS + INTERMEDIATE_CHECKS + CORE_MART_CHECKS + MARKETING_MART_CHECKS
 
 # Models with many ids that are read straight from their source.
-READ_DIRECTLY = ("stg_postgres__customers", "stg_postgres__orders", "stg_postgres__order_items", "stg_s3__web_events", "fct_web_events")
+READ_DIRECTLY = (
+    "stg_postgres__customers", "stg_postgres__orders", "stg_postgres__order_items", "stg_s3__web_events", "dim_customers", "fct_web_events",
+)
 
 # The reconciliation is reported under this identity.
 RECONCILE_MODEL = "fct_orders"

@@ -1,10 +1,12 @@
 """Erasing customers from the stored warehouse, while its totals stay.
 
 A requested customer's account goes; orders and web events stay, but no
-longer say whose they are.  Each table is first written anew beside the old
-one, and only then replaced, so a stop at any point loses nothing: the next
-run finishes the replacement and goes on.  Nothing keeps the old rows.  As
-every table is rewritten whole, gather requests and erase them together.
+longer say whose they are.  Each table is written anew beside the old one,
+whose place is then emptied, and takes its name.  So rows are written once,
+and a stop at any point loses nothing: the next run finishes the replacement
+and goes on.  Nothing keeps the old rows.  A table's files change between
+two folders this way, so read it by its name.  As every table is rewritten
+whole, gather requests and erase them together.
 """
 
 from __future__ import annotations
@@ -39,19 +41,29 @@ def _named(column: str) -> Column:
     return F.col(column) == F.col("_key") if column == "customer_key" else whole_number(column) == F.col("_id")
 
 
+def _about(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says about a stored table."""
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+
 def _buckets(spark: SparkSession, name: str) -> tuple[str, int] | None:
     """The column and number of buckets of a stored table, if it has any."""
-    about = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    about = _about(spark, name)
     return (about["Bucket Columns"].strip("[]`"), int(about["Num Buckets"])) if "Bucket Columns" in about else None
 
 
+def _other_place(spark: SparkSession, database: str, table: str, name: str) -> str:
+    """Of the two folders that ``table`` can have, the one that ``name`` is not stored in."""
+    usual = f"{warehouse_root(spark)}/{database}.db/{table}"
+    return usual if _about(spark, name)["Location"].rstrip("/").endswith(f"/{table}__erased") else f"{usual}__erased"
+
+
 def _take_over(spark: SparkSession, database: str, table: str) -> None:
-    """Replace a table by its finished copy, and give the copy up."""
-    copy = f"{table}__erased"
-    name = f"`{database}`.`{copy}`"
-    overwrite_table(spark.table(name), database, table, bucket_by=_buckets(spark, name))
+    """Empty a table's old place, and give its name to the finished copy."""
+    name, copy = f"`{database}`.`{table}`", f"`{database}`.`{table}__erased`"
+    overwrite_table(spark.table(copy).limit(0), database, table, location=_other_place(spark, database, table, copy))
     spark.sql(f"DROP TABLE {name}")
-    spark.range(0).write.mode("overwrite").parquet(f"{warehouse_root(spark)}/{database}.db/{copy}")
+    spark.sql(f"ALTER TABLE {copy} RENAME TO {name}")
 
 
 def _erase(requests: DataFrame, reported: str, database: str, table: str, column: str) -> tuple[int, int, int]:
@@ -69,7 +81,8 @@ def _erase(requests: DataFrame, reported: str, database: str, table: str, column
     else:
         nobody = surrogate_key(F.lit(None).cast("bigint")) if reported in KEYED_WITHOUT_CUSTOMER else F.lit(None)
         left = marked.withColumn(column, F.when(asked, nobody).otherwise(F.col(column))).select(*stored.columns)
-    overwrite_table(left, database, f"{table}__erased", bucket_by=_buckets(spark, name))
+    place = _other_place(spark, database, table, name)
+    overwrite_table(left, database, f"{table}__erased", location=place, bucket_by=_buckets(spark, name))
     _take_over(spark, database, table)
     rows, found = counts.get["rows"], counts.get["asked"]
     return (rows, found, 0) if reported in ACCOUNTS else (rows, 0, found)

@@ -38,7 +38,8 @@ def _check(spark, raw, marts):
     assert keys[1] == keys[3] == keys[4] != keys[2]
     assert erasure._buckets(spark, f"{raw}.orders") == ("ORDER_ID", 2)
     assert not [t.name for t in spark.catalog.listTables(raw) if "erased" in t.name]
-    assert spark.read.parquet(f"{warehouse_root(spark)}/{raw}.db/customers__erased").isEmpty()
+    places = (f"{warehouse_root(spark)}/{raw}.db/customers{ending}" for ending in ("", "__erased"))
+    assert sorted(spark.read.parquet(place).count() for place in places) == [0, 1]  # nothing but Bo is in storage
 
 
 def test_rows_go_or_lose_their_customer(spark):
@@ -64,3 +65,23 @@ def test_a_stop_while_a_table_is_replaced_loses_nothing(spark, monkeypatch):
     monkeypatch.undo()
     erasure.erase_customers(_requests(spark), raw, marts)
     _check(spark, raw, marts)
+
+
+def test_rows_are_written_once(spark, monkeypatch):
+    raw, marts = _store(spark, "erase_once")
+    store, written = erasure.overwrite_table, []
+    monkeypatch.setattr(erasure, "overwrite_table", lambda *args, **how: written.append(store(*args, **how)))
+    erasure.erase_customers(_requests(spark), raw, marts)
+    assert sum(written) == sum(rows_after for *_, rows_after in REPORT.values())
+
+
+def test_later_requests_leave_no_older_rows(spark):
+    raw, marts = _store(spark, "erase_again")
+    erasure.erase_customers(_requests(spark), raw, marts)
+    report = erasure.erase_customers(spark.sql("SELECT 1 AS customer_id"), raw, marts).collect()
+    assert {row[0]: tuple(row[1:]) for row in report} == {
+        "raw_customers": (1, 1, 0, 0), "raw_orders": (4, 0, 1, 4), "raw_web_events": (4, 0, 1, 4), "fct_orders": (4, 0, 1, 4),
+    }
+    assert spark.table(f"{raw}.orders").where("CUSTOMER_ID is not null").isEmpty()
+    for table in ("customers", "orders", "web_events"):
+        assert spark.read.parquet(f"{warehouse_root(spark)}/{raw}.db/{table}__erased").isEmpty()
